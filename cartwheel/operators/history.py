@@ -139,13 +139,15 @@ def rfm_monthly_snapshots(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def segment_migration(snapshots: DataFrame) -> DataFrame:
+def segment_migration(snapshots: DataFrame, ends: DataFrame) -> DataFrame:
     """Users moving between segments from each month end to the next ('No purchase' when absent).
 
-    Buyers stay in every later snapshot, so a user absent at the earlier month
-    end is one whose first purchase came after it.
+    ``ends`` lists every month end (see ``month_ends``). Buyers stay in every
+    later snapshot, so a user absent at the earlier month end is one whose
+    first purchase came after it; the lag over each user's own snapshots finds
+    the earlier segment without pairing snapshot tables.
     """
-    first_as_of = snapshots.select(F.min("as_of")).scalar()
+    first_as_of = ends.select(F.min("as_of")).scalar()
     per_user = Window.partitionBy("user_id").orderBy("as_of")
     prev = snapshots.select(
         "user_id",

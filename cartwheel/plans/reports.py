@@ -130,7 +130,8 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users moving between segments from one month end to the next."""
-    return history.segment_migration(history.rfm_monthly_snapshots(clean_frame(spark, data_dir)))
+    clean = clean_frame(spark, data_dir)
+    return history.segment_migration(history.rfm_monthly_snapshots(clean), history.month_ends(clean))
 
 
 # Audits of the raw table.
