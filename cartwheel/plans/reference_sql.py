@@ -445,3 +445,135 @@ REFERENCE_SQL = {
     "top_products_by_gmv": TOP_PRODUCTS_SQL,
     "user_purchase_cohorts": COHORTS_SQL,
 }
+
+
+# Load runs: run 0 is the raw table, run r the arrivals of run r.
+_LOADS = """loads AS (
+  SELECT 0 AS run_no, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  FROM shop_events
+  UNION ALL
+  SELECT run_no, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  FROM bronze_arrivals),
+runs AS (SELECT DISTINCT run_no AS r FROM loads)"""
+
+# Lists as of each run, counted over every raw row loaded up to that run.
+_LISTS_BY_RUN = """bots_r AS (
+  SELECT runs.r, l.user_id FROM runs JOIN loads l ON l.run_no <= runs.r
+  WHERE l.user_id IS NOT NULL GROUP BY runs.r, l.user_id
+  HAVING count(DISTINCT l.user_session) > 0 AND count(l.event_time)::DOUBLE / count(DISTINCT l.user_session) > 100),
+spam_r AS (
+  SELECT runs.r, l.user_session FROM runs JOIN loads l ON l.run_no <= runs.r
+  WHERE l.user_session IS NOT NULL GROUP BY runs.r, l.user_session
+  HAVING count(*) FILTER (WHERE l.event_type = 'cart') > 50 AND count(*) FILTER (WHERE l.event_type = 'view') = 0
+     AND count(*) FILTER (WHERE l.event_type = 'purchase') = 0)"""
+
+# Clean rows written by the run-by-run refresh: a key is written by the first run in which
+# one of its rows passes that run's lists and the validity rules.
+INCREMENTAL_CLEAN_CTE = (
+    "WITH "
+    + _LOADS
+    + ",\n"
+    + _LISTS_BY_RUN
+    + """,
+passing AS (
+  SELECT r.run_no, """
+    + _TYPED
+    + """, r.event_type, r.product_id, r.category_id, r.user_id, r.user_session
+  FROM loads r
+  WHERE NOT EXISTS (SELECT 1 FROM bots_r b WHERE b.r = r.run_no AND b.user_id = r.user_id)
+    AND NOT EXISTS (SELECT 1 FROM spam_r s WHERE s.r = r.run_no AND s.user_session = r.user_session)),
+valid_runs AS (
+  SELECT * FROM passing
+  WHERE t_event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL AND t_price > 0),
+clean_runs AS (
+  SELECT t_event_time AS event_time, event_type, product_id, category_id,
+         split_part(t_cc, '.', 1) AS main_category,
+         CASE WHEN strpos(t_cc, '.') > 0 THEN split_part(t_cc, '.', 2) END AS sub_category,
+         t_brand AS brand, t_price AS price, user_id, user_session, run_no::INT AS first_run
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY t_event_time, event_type, product_id, category_id, t_brand, t_price, user_id, user_session
+          ORDER BY run_no, split_part(t_cc, '.', 1) NULLS FIRST,
+                   CASE WHEN strpos(t_cc, '.') > 0 THEN split_part(t_cc, '.', 2) END NULLS FIRST) AS rn
+        FROM valid_runs)
+  WHERE rn = 1)
+"""
+)
+
+INCREMENTAL_CLEAN_SQL = INCREMENTAL_CLEAN_CTE + "SELECT * FROM clean_runs"
+
+LIVE_DAILY_GMV_SQL = INCREMENTAL_CLEAN_CTE + """SELECT CAST(event_time AS DATE) AS date_key, brand, main_category,
+  sum(price) AS gmv, count(*) AS purchase_rows
+FROM clean_runs WHERE event_type = 'purchase' GROUP BY ALL"""
+
+DIM_USER_UPSERT_SQL = INCREMENTAL_CLEAN_CTE + """SELECT user_id,
+  min(CASE WHEN event_type = 'purchase' THEN CAST(event_time AS DATE) END) AS first_purchase_date
+FROM clean_runs GROUP BY user_id"""
+
+FACT_DAILY_MERGE_SQL = INCREMENTAL_CLEAN_CTE + """SELECT CAST(event_time AS DATE) AS date_key, brand, main_category,
+  sum(price) AS total_gmv, count(DISTINCT user_session) AS total_orders
+FROM clean_runs WHERE event_type = 'purchase' GROUP BY ALL"""
+
+BOT_WATCH_SQL = (
+    "WITH "
+    + _LOADS
+    + ",\n"
+    + _LISTS_BY_RUN
+    + """
+SELECT 'bot' AS kind, user_id AS key_value, min(r)::INT AS first_run FROM bots_r GROUP BY user_id
+UNION ALL
+SELECT 'spam', user_session, min(r)::INT FROM spam_r GROUP BY user_session"""
+)
+
+HOURLY_COUNTS_SQL = _with_clean() + """SELECT date_trunc('hour', event_time) AS window_start,
+  date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end, event_type,
+  count(*) AS events, count(DISTINCT user_id) AS users
+FROM clean GROUP BY ALL"""
+
+# Streamed dedup keeps the first category pair it meets, so the clean rows of the
+# streaming refreshes are compared without their categories (see ``WITHOUT_CATEGORIES``).
+WITHOUT_CATEGORIES = {
+    "silver_stream_refresh": CLEAN_EVENTS_SQL,
+    "stream_restart_recovery": CLEAN_EVENTS_SQL,
+    "silver_incremental_runs": INCREMENTAL_CLEAN_SQL,
+}
+
+REFERENCE_SQL.update(
+    {
+        "live_daily_gmv_stream": LIVE_DAILY_GMV_SQL,
+        "dim_user_upsert": DIM_USER_UPSERT_SQL,
+        "fact_daily_merge": FACT_DAILY_MERGE_SQL,
+        "stream_bot_watch": BOT_WATCH_SQL,
+        "hourly_event_counts_stream": HOURLY_COUNTS_SQL,
+    }
+)
+
+
+ENCODE_SQL = """SELECT encode(user_id) AS msg_key,
+  encode(json_object('event_time', event_time, 'event_type', event_type, 'product_id', product_id,
+    'category_id', category_id, 'category_code', category_code, 'brand', brand, 'price', price,
+    'user_id', user_id, 'user_session', user_session)::VARCHAR) AS msg_value
+FROM shop_events"""
+
+# A message value is accepted when it is UTF-8 text of one JSON object.
+_ACCEPTED = (
+    "(CASE WHEN v IS NULL OR trim(v) = '' OR NOT coalesce(json_valid(v), false) THEN false "
+    "ELSE json_type(CASE WHEN json_valid(v) AND trim(v) <> '' THEN v ELSE '{}' END) = 'OBJECT' END)"
+)
+
+MESSAGE_REJECTS_SQL = (
+    "SELECT topic_partition, msg_offset, v AS raw_value FROM (SELECT *, decode(msg_value) AS v FROM bus_messages) "
+    "WHERE NOT coalesce(" + _ACCEPTED + ", false)"
+)
+
+DECODED_MESSAGES_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"json_extract_string(v, '$.{c}') AS {c}"
+        for c in ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"]
+    )
+    + " FROM (SELECT CASE WHEN "
+    + _ACCEPTED
+    + " THEN v END AS v FROM (SELECT decode(msg_value) AS v FROM bus_messages)) WHERE v IS NOT NULL"
+)
+
+REFERENCE_SQL.update({"event_message_encode": ENCODE_SQL, "bus_message_rejects": MESSAGE_REJECTS_SQL})

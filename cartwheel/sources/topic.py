@@ -63,7 +63,7 @@ def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Everything published to a topic folder so far, as a batch."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder).select(*MESSAGE_SCHEMA.names)
 
 
 def publish_to_kafka(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC, batch_rows: int = 500) -> None:
