@@ -16,6 +16,8 @@ from cartwheel.schema import PRICE_TYPE
 # Raw event times look like '2025-01-31 23:59:59 UTC'; the zone is literal text,
 # so callers run with spark.sql.session.timeZone=UTC.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+EVENT_TIME_LENGTH = 23
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +25,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_event_time(c: Column | str) -> Column:
-    """Timestamp of a raw event time, NULL unless it is a real instant in the fixed form."""
-    return F.try_to_timestamp(_col(c), F.lit(EVENT_TIME_FORMAT))
+    """Timestamp of a raw event time, NULL unless it is a real instant in the fixed form.
+
+    Equal to ``try_to_timestamp(c, EVENT_TIME_FORMAT)`` but several times
+    cheaper: a fixed-shape check, then Spark's native string-to-timestamp cast
+    of the first 19 characters, which rejects impossible dates and times.
+    """
+    c = _col(c)
+    shaped = (F.length(c) == EVENT_TIME_LENGTH) & c.rlike(EVENT_TIME_SHAPE)
+    return F.when(shaped, F.substring(c, 1, 19).try_cast("timestamp"))
 
 
 def cast_price(c: Column | str) -> Column:
