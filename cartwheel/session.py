@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Raw times carry a literal ' UTC' suffix and dates are UTC calendar dates.
 TIME_ZONE = "UTC"
@@ -31,3 +31,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return f"{shared_root(spark)}/cartwheel/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame that reads it back.
+
+    Iterative jobs (k-means passes) then re-read the checkpoint instead of
+    recomputing the whole upstream plan, and a lost executor costs a re-read,
+    not a recomputation.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(spark) + "/cartwheel/lineage")
+    return df.checkpoint(eager=True)

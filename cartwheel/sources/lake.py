@@ -44,13 +44,38 @@ class Lakehouse:
         """Replace table ``name`` whole with ``df`` and return the table as readers now see it."""
         version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
+        return self.register(name, version)
+
+    def register(self, name: str, location: str) -> DataFrame:
+        """Make ``location`` (Parquet files) the current content of table ``name``."""
         if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{version}'")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
         else:
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{version}'")
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
         return self.read(name)
 
+    def location(self, name: str) -> str:
+        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return detail.filter(F.col("col_name") == "Location").select("data_type").first()[0]
+
+    def compact(self, name: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+        """Rewrite table ``name`` into files of about ``target_file_bytes`` and switch readers atomically.
+
+        The byte total comes from the files' metadata (one row per file), the
+        number of output files is total / target, and ``coalesce`` merges scan
+        partitions into that many without a shuffle. The rows are unchanged;
+        the new files go to a new version folder, so a stream reading the old
+        folder never sees them as new input.
+        """
+        current = self.read(name)
+        files = current.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
+        total = files.distinct().agg(F.sum("s")).first()[0] or 0
+        n_files = max(1, -(-int(total) // target_file_bytes))
+        version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
+        current.coalesce(n_files).write.mode("errorifexists").parquet(version)
+        return self.register(name, version)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
