@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.functions import date_key, is_type
 from cartwheel.schema import CLEAN_SCHEMA, MONEY_TYPE, PURCHASE
@@ -13,10 +14,9 @@ from cartwheel.streaming.runner import run_until_caught_up
 
 
 def clean_table_stream(spark: SparkSession, silver_dir: str, extra_columns: dict | None = None) -> DataFrame:
-    """The clean table as a stream of newly committed rows."""
-    schema = CLEAN_SCHEMA
-    for name, dtype in (extra_columns or {}).items():
-        schema = schema.add(name, dtype)
+    """The clean table as a stream of newly committed rows (plus any extra stored columns)."""
+    extra = [T.StructField(name, dtype, True) for name, dtype in (extra_columns or {}).items()]
+    schema = T.StructType(list(CLEAN_SCHEMA.fields) + extra)
     return spark.readStream.schema(schema).parquet(silver_dir)
 
 
