@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import marts
 from cartwheel.operators.clusters import rfm_kmeans
-from cartwheel.plans.silver import clean_frame
+from cartwheel.plans.silver import stored_clean
 from cartwheel.schema import RAW_FIELDS, RAW_SCHEMA
 from cartwheel.session import prepare
 from cartwheel.sources.lake import Lakehouse
@@ -20,7 +20,7 @@ LANDED_ROWS_PER_FILE = 1000
 
 def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchasing users clustered on recency, frequency and monetary value with k-means."""
-    return rfm_kmeans(marts.rfm_scores(clean_frame(spark, data_dir)))
+    return rfm_kmeans(marts.rfm_scores(stored_clean(spark, data_dir)))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = 1024 * 1024) -> DataFrame:

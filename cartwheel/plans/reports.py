@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, audit, behaviour, history, marts, measures
-from cartwheel.plans.silver import clean_frame
+from cartwheel.plans.silver import clean_frame, stored_clean
 from cartwheel.session import prepare
 from cartwheel.sources.tables import arrivals, raw_events
 
@@ -31,19 +31,19 @@ def sales_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend GMV and orders per main category, filtering the daily fact through dim_date."""
-    clean = clean_frame(spark, data_dir)
+    clean = stored_clean(spark, data_dir)
     return measures.star_slice(marts.fact_daily_performance(clean), marts.dim_date(clean))
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-shop funnel totals, distinct orders and conversion rates."""
-    clean = clean_frame(spark, data_dir)
+    clean = stored_clean(spark, data_dir)
     return measures.funnel_conversion(marts.fact_user_funnel(clean), clean)
 
 
 def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion per customer segment against the whole shop."""
-    clean = clean_frame(spark, data_dir)
+    clean = stored_clean(spark, data_dir)
     return measures.segment_conversion(marts.fact_user_funnel(clean), marts.fact_rfm_segmentation(clean))
 
 
@@ -110,27 +110,27 @@ def user_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price validity intervals per product."""
-    return history.product_price_history(clean_frame(spark, data_dir))
+    return history.product_price_history(stored_clean(spark, data_dir))
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slowly changing product dimension with validity intervals."""
-    return history.dim_product_history(clean_frame(spark, data_dir))
+    return history.dim_product_history(stored_clean(spark, data_dir))
 
 
 def order_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between consecutive orders of repeat buyers."""
-    return history.order_interval_stats(clean_frame(spark, data_dir))
+    return history.order_interval_stats(stored_clean(spark, data_dir))
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer segments as they stood at each month end."""
-    return history.rfm_monthly_snapshots(clean_frame(spark, data_dir))
+    return history.rfm_monthly_snapshots(stored_clean(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users moving between segments from one month end to the next."""
-    clean = clean_frame(spark, data_dir)
+    clean = stored_clean(spark, data_dir)
     return history.segment_migration(history.rfm_monthly_snapshots(clean), history.month_ends(clean))
 
 
@@ -184,7 +184,7 @@ def print_report(report: DataFrame) -> None:
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily distinct users, buyers and sessions (within 5%, exact when small)."""
-    return approx.approx_daily_active_users(clean_frame(spark, data_dir))
+    return approx.approx_daily_active_users(stored_clean(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,4 +200,4 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding at least 1% of clean views."""
-    return approx.approx_top_products(clean_frame(spark, data_dir))
+    return approx.approx_top_products(stored_clean(spark, data_dir))

@@ -16,6 +16,17 @@ def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(raw_events(spark, data_dir))
 
 
+def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table written once to a fresh lakehouse folder and read back.
+
+    Jobs that pass over the clean rows more than once read this instead of
+    the lazy frame: otherwise every pass (each pruned to different columns, so
+    Spark cannot reuse one for another) would rerun the scan, the abuse lists,
+    the anti joins and the dedup.
+    """
+    return Lakehouse.scratch(spark, "clean").overwrite(clean_frame(spark, data_dir), "silver_events")
+
+
 def bot_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose lifetime events per session exceed the bot threshold."""
     prepare(spark)
