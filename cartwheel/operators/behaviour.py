@@ -159,11 +159,15 @@ def brand_rank_by_category(clean: DataFrame) -> DataFrame:
 
 
 def top_products_by_gmv(clean: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` products by purchase value in each main category, ties at the cut included."""
+    """The ``top`` products by purchase value in each main category, ties at the cut included.
+
+    product_rank = 1 + products of the category with strictly larger value, so
+    every product tied at the cut is kept. The window runs over one row per
+    (category, product), not over events.
+    """
     per_product = clean.filter(is_type(PURCHASE)).groupBy("main_category", "product_id").agg(
         F.sum("price").cast(MONEY_TYPE).alias("gmv"),
         F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("user_session").alias("orders"),
     )
     by_value = Window.partitionBy("main_category").orderBy(F.col("gmv").desc())
     ranked = per_product.withColumn("product_rank", F.rank().over(by_value).cast("int"))
@@ -180,26 +184,27 @@ def category_tree(clean: DataFrame) -> DataFrame:
     )
 
 
-def user_purchase_cohorts(clean: DataFrame) -> DataFrame:
-    """Buyers per first-purchase month cohort and later purchase month, with retention share.
+def user_purchase_cohorts(clean: DataFrame, users: DataFrame) -> DataFrame:
+    """Buyers per first-purchase cohort and month offset, with cohort size and retention.
 
-    Per (user, month) purchase flags are aggregated first, then each user's
-    first month is attached with a window over that user's few months.
+    ``users`` is the user dimension: a buyer's cohort is the month of their
+    first purchase date. Purchases are reduced to distinct (user, month) pairs
+    before the cohort is attached, and cohort sizes come from the dimension.
     """
+    cohorts = users.filter(F.col("first_purchase_date").isNotNull()).select(
+        "user_id", F.trunc("first_purchase_date", "month").alias("_cohort")
+    )
+    sizes = cohorts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     months = (
         clean.filter(is_type(PURCHASE))
         .select("user_id", F.trunc(date_key("event_time"), "month").alias("_m"))
         .distinct()
     )
-    first = F.min("_m").over(Window.partitionBy("user_id"))
-    tagged = months.withColumn("_cohort", first)
-    cohorts = tagged.groupBy("_cohort", "_m").agg(F.count(F.lit(1)).alias("buyers"))
-    size = F.max(F.when(F.col("_m") == F.col("_cohort"), F.col("buyers"))).over(Window.partitionBy("_cohort"))
-    return cohorts.select(
+    active = months.join(cohorts, "user_id").groupBy("_cohort", "_m").agg(F.count(F.lit(1)).alias("buyers"))
+    return active.join(sizes, "_cohort").select(
         month_year("_cohort").alias("cohort_month"),
-        month_year("_m").alias("activity_month"),
-        F.months_between("_m", "_cohort").cast("int").alias("months_since_first"),
-        size.alias("cohort_size"),
+        F.months_between("_m", "_cohort").cast("int").alias("month_offset"),
         "buyers",
-        safe_ratio("buyers", size).alias("retention"),
+        "cohort_size",
+        safe_ratio("buyers", "cohort_size").alias("retention"),
     )

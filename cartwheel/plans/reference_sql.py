@@ -386,21 +386,21 @@ FROM t JOIN w USING (run_no) GROUP BY t.run_no"""
 )
 
 TOP_PRODUCTS_SQL = _with_clean() + """, g AS (
-  SELECT main_category, product_id, sum(price) AS gmv, count(*) AS purchases, count(DISTINCT user_session) AS orders
+  SELECT main_category, product_id, sum(price) AS gmv, count(*) AS purchases
   FROM clean WHERE event_type = 'purchase' GROUP BY ALL)
 SELECT * FROM (
   SELECT *, (1 + (SELECT count(*) FROM g h WHERE h.main_category = g.main_category AND h.gmv > g.gmv))::INT AS product_rank
   FROM g) WHERE product_rank <= 10"""
 
-COHORTS_SQL = _with_clean() + """, m AS (
+COHORTS_SQL = _with_clean() + """, f AS (
+  SELECT user_id, date_trunc('month', min(CAST(event_time AS DATE))) AS cohort
+  FROM clean WHERE event_type = 'purchase' GROUP BY user_id),
+m AS (
   SELECT DISTINCT user_id, date_trunc('month', CAST(event_time AS DATE)) AS m FROM clean WHERE event_type = 'purchase'),
-f AS (SELECT user_id, min(m) AS cohort FROM m GROUP BY user_id),
-c AS (SELECT f.cohort, m.m, count(*) AS buyers FROM m JOIN f USING (user_id) GROUP BY ALL),
 s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
-SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, strftime(c.m, '%Y-%m') AS activity_month,
-  date_diff('month', c.cohort, c.m)::INT AS months_since_first, s.cohort_size, c.buyers,
-  c.buyers::DOUBLE / s.cohort_size AS retention
-FROM c JOIN s USING (cohort)"""
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, date_diff('month', f.cohort, m.m)::INT AS month_offset,
+  count(*) AS buyers, any_value(s.cohort_size) AS cohort_size, count(*)::DOUBLE / any_value(s.cohort_size) AS retention
+FROM m JOIN f USING (user_id) JOIN s USING (cohort) GROUP BY f.cohort, m.m"""
 
 
 # Query name -> statement.
@@ -501,6 +501,23 @@ clean_runs AS (
 
 INCREMENTAL_CLEAN_SQL = INCREMENTAL_CLEAN_CTE + "SELECT * FROM clean_runs"
 
+# Run by run with a 72-hour watermark: the incremental output minus rows older than the latest
+# valid event time of earlier runs minus 72 hours.
+WATERMARKED_CLEAN_SQL = (
+    INCREMENTAL_CLEAN_CTE.rstrip()
+    + """,
+typed_loads AS (SELECT r.run_no, """
+    + _TYPED
+    + """, r.user_id, r.product_id FROM loads r),
+watermarks AS (
+  SELECT runs.r, (SELECT max(t_event_time) FROM typed_loads v
+                  WHERE v.run_no < runs.r AND v.t_event_time IS NOT NULL AND v.user_id IS NOT NULL
+                    AND v.product_id IS NOT NULL AND v.t_price > 0) - INTERVAL 72 HOUR AS watermark
+  FROM runs)
+SELECT c.* FROM clean_runs c JOIN watermarks w ON w.r = c.first_run
+WHERE w.watermark IS NULL OR c.event_time >= w.watermark"""
+)
+
 LIVE_DAILY_GMV_SQL = INCREMENTAL_CLEAN_CTE + """SELECT CAST(event_time AS DATE) AS date_key, brand, main_category,
   sum(price) AS gmv, count(*) AS purchase_rows
 FROM clean_runs WHERE event_type = 'purchase' GROUP BY ALL"""
@@ -535,6 +552,7 @@ WITHOUT_CATEGORIES = {
     "silver_stream_refresh": CLEAN_EVENTS_SQL,
     "stream_restart_recovery": CLEAN_EVENTS_SQL,
     "silver_incremental_runs": INCREMENTAL_CLEAN_SQL,
+    "watermarked_dedup_stream": WATERMARKED_CLEAN_SQL,
 }
 
 REFERENCE_SQL.update(

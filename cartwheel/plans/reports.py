@@ -102,7 +102,8 @@ def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts and how many buy again in later months."""
-    return behaviour.user_purchase_cohorts(clean_frame(spark, data_dir))
+    clean = stored_clean(spark, data_dir)
+    return behaviour.user_purchase_cohorts(clean, marts.dim_user(clean))
 
 
 # Histories.

@@ -140,3 +140,18 @@ def test_landing_files_are_bounded_and_never_empty(spark):
     bronze.ingest_inbox(spark, f"{root}/inbox", f"{root}/bronze", f"{root}/ck2")
     bronze.ingest_inbox(spark, f"{root}/inbox", f"{root}/bronze", f"{root}/ck2")
     assert spark.read.parquet(f"{root}/bronze").count() == 7
+
+
+def test_watermark_drops_only_rows_strictly_older_than_latest_minus_delay(spark):
+    root = tempfile.mkdtemp(prefix="watermark-")
+    run0 = rows(spark, [dict(event_time="2025-01-10 00:00:00 UTC", user_session="a"),
+                        dict(event_time="1970-01-01 00:00:00 UTC", user_session="epoch")])
+    run1 = rows(spark, [
+        dict(event_time="2025-01-06 23:59:59 UTC", user_session="late"),      # just over 72 hours behind
+        dict(event_time="2025-01-07 00:00:00 UTC", user_session="edge"),      # exactly 72 hours behind
+        dict(event_time="2025-01-10 00:00:00 UTC", user_session="a"),         # repeat of a remembered key
+        dict(event_time="2025-01-08 00:00:00 UTC", user_session="fresh"),
+    ])
+    silver.incremental_runs(spark, [(0, run0), (1, run1)], f"{root}/bronze", f"{root}/silver", root, watermark="72 hours")
+    got = sorted((r.user_session, r.first_run) for r in silver.read_silver(spark, f"{root}/silver").collect())
+    assert got == [("a", 0), ("edge", 1), ("epoch", 0), ("fresh", 1)]
