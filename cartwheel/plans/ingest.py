@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.session import new_run_folder, prepare
 from cartwheel.sources import inbox, messages, topic
-from cartwheel.sources.tables import raw_events, read_table
+from cartwheel.sources.tables import bus_messages, raw_events
 from cartwheel.sources.topic_folder import publish_to_folder
 
 
@@ -19,7 +19,7 @@ def event_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages whose value is not a JSON object of event fields."""
     prepare(spark)
-    return messages.message_rejects(read_table(spark, data_dir, "bus_messages"))
+    return messages.message_rejects(bus_messages(spark, data_dir))
 
 
 def inbox_file_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,19 +37,24 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def kafka_source_options(brokers: str, topic: str = DEFAULT_TOPIC, max_offsets_per_trigger: int | None = None) -> dict:
+    """Options of the Kafka source: subscribe from the earliest offset, fail rather than skip lost data."""
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+    }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
 def kafka_stream(
     spark: SparkSession, brokers: str, topic: str = DEFAULT_TOPIC, max_offsets_per_trigger: int | None = None
 ) -> DataFrame:
     """The topic from its earliest offset via Spark's Kafka source (needs the Kafka connector)."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "true")
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    reader = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topic, max_offsets_per_trigger))
     return _from_kafka(reader.load())
 
 
@@ -66,14 +71,21 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(folder).select(*MESSAGE_SCHEMA.names)
 
 
-def publish_to_kafka(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC, batch_rows: int = 500) -> None:
-    """Publish msg_key/msg_value rows to Kafka; the producer sends at most ``batch_rows`` per request."""
-    (
-        messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("topic", topic)
-        .option("kafka.batch.size", str(batch_rows * 1024))
-        .option("kafka.linger.ms", "5")
-        .save()
-    )
+def kafka_sink_options(brokers: str, topic: str = DEFAULT_TOPIC, batch_bytes: int = 500 * 1024) -> dict:
+    """Options of the Kafka sink: target topic and the producer's bounded batch size."""
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "topic": topic,
+        "kafka.batch.size": str(batch_bytes),
+        "kafka.linger.ms": "5",
+    }
+
+
+def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    """msg_key/msg_value renamed to the key/value columns the Kafka sink writes."""
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def publish_to_kafka(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC, batch_bytes: int = 500 * 1024) -> None:
+    """Publish msg_key/msg_value rows to Kafka in producer batches of at most ``batch_bytes``."""
+    to_kafka_rows(messages).write.format("kafka").options(**kafka_sink_options(brokers, topic, batch_bytes)).save()
