@@ -11,6 +11,7 @@ from cartwheel.schema import CLEAN_SCHEMA, MONEY_TYPE, PURCHASE
 from cartwheel.streaming import changelog
 from cartwheel.streaming.lists import ListSnapshot
 from cartwheel.streaming.runner import run_until_caught_up
+from cartwheel.streaming.state import use_disk_backed_state
 
 
 def clean_table_stream(spark: SparkSession, silver_dir: str, extra_columns: dict | None = None) -> DataFrame:
@@ -27,6 +28,7 @@ def hourly_counts(clean: DataFrame, changes_dir: str, checkpoint_dir: str) -> No
     the hourly table is the number of (hour, type, user) keys and the sum of
     their events. Streaming aggregates cannot count distinct values directly.
     """
+    use_disk_backed_state(clean.sparkSession)
     per_user = clean.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type", "user_id").agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -51,6 +53,7 @@ def hourly_table(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 def daily_gmv(clean: DataFrame, changes_dir: str, checkpoint_dir: str) -> None:
     """Running purchase value and purchase rows per date, brand and main category (update mode)."""
+    use_disk_backed_state(clean.sparkSession)
     agg = (
         clean.filter(is_type(PURCHASE))
         .groupBy(date_key("event_time").alias("date_key"), "brand", "main_category")
