@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.session import new_run_folder
 
@@ -44,15 +45,20 @@ class Lakehouse:
         """Replace table ``name`` whole with ``df`` and return the table as readers now see it."""
         version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
-        return self.register(name, version)
+        return self.register(name, version, df.schema)
 
-    def register(self, name: str, location: str) -> DataFrame:
-        """Make ``location`` (Parquet files) the current content of table ``name``."""
+    def register(self, name: str, location: str, schema: T.StructType | None = None) -> DataFrame:
+        """Make ``location`` (Parquet files) the current content of table ``name``.
+
+        With ``schema`` the table is declared with it, so Spark does not open
+        the new files' footers to infer one.
+        """
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
         else:
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+            columns = "" if schema is None else f"({_ddl(schema)}) "
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns}USING parquet LOCATION '{location}'")
         return self.read(name)
 
     def location(self, name: str) -> str:
@@ -74,7 +80,7 @@ class Lakehouse:
         n_files = max(1, -(-int(total) // target_file_bytes))
         version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
         current.coalesce(n_files).write.mode("errorifexists").parquet(version)
-        return self.register(name, version)
+        return self.register(name, version, current.schema)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -87,3 +93,7 @@ class Lakehouse:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
