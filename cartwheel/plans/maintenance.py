@@ -22,7 +22,7 @@ def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_kmeans(marts.rfm_scores(stored_clean(spark, data_dir)))
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = 1024 * 1024) -> DataFrame:
+def bronze_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Land the raw rows as many small files, then compact the raw table into few large ones.
 
     A stream reading the landed folder is run before and after the compaction

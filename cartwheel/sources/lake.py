@@ -69,15 +69,16 @@ class Lakehouse:
         """Rewrite table ``name`` into files of about ``target_file_bytes`` and switch readers atomically.
 
         The byte total comes from the files' metadata (one row per file), the
-        number of output files is total / target, and ``coalesce`` merges scan
-        partitions into that many without a shuffle. The rows are unchanged;
+        number of output files is total / target rounded down (so files are not
+        smaller than the target, one file when the table is smaller), and
+        ``coalesce`` merges scan partitions into that many without a shuffle. The rows are unchanged;
         the new files go to a new version folder, so a stream reading the old
         folder never sees them as new input.
         """
         current = self.read(name)
         files = current.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
         total = files.distinct().agg(F.sum("s")).first()[0] or 0
-        n_files = max(1, -(-int(total) // target_file_bytes))
+        n_files = max(1, int(total) // target_file_bytes)
         version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
         current.coalesce(n_files).write.mode("errorifexists").parquet(version)
         return self.register(name, version, current.schema)
