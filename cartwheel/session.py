@@ -34,14 +34,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame that reads it back.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return a frame reading it.
 
-    Iterative jobs (k-means passes) then re-read the checkpoint instead of
-    recomputing the whole upstream plan, and a lost executor costs a re-read,
-    not a recomputation.
+    Iterative jobs (k-means passes, sketch then recount) then re-read these
+    files instead of recomputing the upstream plan, and a lost executor costs
+    a re-read, not a recomputation. A written table takes one job; an eager
+    ``checkpoint()`` of an unpersisted plan computes it twice (once to count,
+    once to save).
     """
     spark = df.sparkSession
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(spark) + "/cartwheel/lineage")
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(spark)}/cartwheel/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
