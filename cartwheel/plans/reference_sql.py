@@ -595,3 +595,9 @@ DECODED_MESSAGES_SQL = (
 )
 
 REFERENCE_SQL.update({"event_message_encode": ENCODE_SQL, "bus_message_rejects": MESSAGE_REJECTS_SQL})
+
+_NINE = "event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session"
+
+COMPACTED_RAW_SQL = f"SELECT {_NINE} FROM shop_events UNION ALL SELECT {_NINE} FROM bronze_arrivals"
+
+REFERENCE_SQL["bronze_compaction"] = COMPACTED_RAW_SQL
