@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import abuse, cleaning
-from cartwheel.session import prepare
+from cartwheel.session import cut_lineage, prepare
 from cartwheel.sources.lake import Lakehouse
 from cartwheel.sources.tables import raw_events
 
@@ -17,14 +17,14 @@ def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table written once to a fresh lakehouse folder and read back.
+    """The clean rows written once as a Parquet table in the shared folder and read back.
 
     Jobs that pass over the clean rows more than once read this instead of
     the lazy frame: otherwise every pass (each pruned to different columns, so
     Spark cannot reuse one for another) would rerun the scan, the abuse lists,
     the anti joins and the dedup.
     """
-    return Lakehouse.scratch(spark, "clean").overwrite(clean_frame(spark, data_dir), "silver_events")
+    return cut_lineage(clean_frame(spark, data_dir))
 
 
 def bot_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
