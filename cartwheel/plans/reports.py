@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, audit, behaviour, history, marts, measures
 from cartwheel.plans.silver import clean_frame, stored_clean
-from cartwheel.session import prepare
+from cartwheel.session import cut_lineage, prepare
 from cartwheel.sources.tables import arrivals, raw_events
 
 
@@ -164,9 +164,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly raw against clean row counts, printed and returned."""
+    """Monthly raw against clean row counts, printed and returned.
+
+    The report is computed once into a written table (one row per month);
+    printing and the returned frame both read it, sorted by month, NULL first.
+    """
     raw = raw_events(spark, data_dir)
-    report = audit.monthly_reconciliation(raw, clean_frame(spark, data_dir))
+    stored = cut_lineage(audit.monthly_reconciliation(raw, clean_frame(spark, data_dir)))
+    report = stored.orderBy(F.col("month_year").asc_nulls_first())
     print_report(report)
     return report
 
