@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_caught_up(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+@contextmanager
+def shuffle_partitions(spark: SparkSession | None, partitions: int | None):
+    """Start queries inside this block with ``partitions`` shuffle partitions.
+
+    A streaming query copies the session settings when it starts, so the
+    previous value is restored once the queries have been started.
+    """
+    if spark is None or partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_until_caught_up(
+    writer: DataStreamWriter, path: str | None = None, spark: SparkSession | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger, wait for it to finish, re-raise its error."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+    with shuffle_partitions(spark, partitions):
+        query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
