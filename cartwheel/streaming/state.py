@@ -43,6 +43,8 @@ def state_partitions(spark: SparkSession, input_dir: str) -> int:
     commit hundreds of near-empty state stores every micro-batch.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if configured <= spark.sparkContext.defaultParallelism:
+        return configured
     files = spark.read.parquet(input_dir).select(F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("s"))
     total = files.distinct().agg(F.sum("s")).first()[0] or 0
     wanted = max(spark.sparkContext.defaultParallelism, -(-int(total) // BYTES_PER_STATE_PARTITION))
