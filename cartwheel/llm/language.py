@@ -34,7 +34,8 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages}
 UNKNOWN = "und"
-FEATURES = 1 << 14
+FEATURE_BITS = 12
+FEATURES = 1 << FEATURE_BITS
 WORD = re.compile(r"[^\W\d_]+")
 # Words remembered by one Python process; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 400_000
@@ -50,7 +51,7 @@ def ngram_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         code = code[: len(points) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + points[n - 1 :] + np.uint64(n)
         inside = word[: len(code)] == word[n - 1 :]
         mixed = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        features.append((mixed >> np.uint64(50)).astype(np.int64)[inside])
+        features.append((mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)[inside])
         owner.append(word[: len(code)][inside])
     order = np.argsort(np.concatenate(owner), kind="stable")
     return np.concatenate(features)[order], np.bincount(np.concatenate(owner), minlength=len(words))
@@ -84,14 +85,16 @@ class LanguageModel:
     @classmethod
     def fit(cls, texts: list[str], languages: list[str]) -> "LanguageModel":
         names = sorted(set(languages))
-        counts = np.zeros((len(texts), FEATURES))
+        rows = np.zeros((len(texts), FEATURES + 1), dtype=np.float32)
+        share = rows[:, :-1]
         for i, text in enumerate(texts):
             words = WORD.findall(text.lower())
             if words:
-                counts[i] = np.bincount(ngram_features(words)[0], minlength=FEATURES)
-        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        scale = 1 / np.sqrt(share.mean(axis=0) + 1e-5)  # rare features count for more
-        rows = np.hstack([share * scale, np.ones((len(texts), 1))])
+                features = ngram_features(words)[0]
+                share[i] = np.bincount(features, minlength=FEATURES) / len(features)
+        scale = 1 / np.sqrt(share.mean(axis=0) + 1e-5) if texts else np.ones(FEATURES)  # rare features count for more
+        share *= scale
+        rows[:, -1] = 1
         family = [FAMILY_OF.get(x, x) for x in languages]
         duels, machines = [], []
         groups = [(family, sorted(set(family)))]
