@@ -3,9 +3,12 @@
 Two sets that are similar enough differ in at most H elements. Hashing all
 elements into H + 1 segments therefore leaves one segment in which the sets
 are equal (pigeonhole), so equal segments are the only candidates. H grows with
-the set size, so sets are handled in size bands. Where sets have few elements
-per segment and the corpus is large, many unlike sets would agree in a near
-empty segment; there, a cost estimate allots two neighbouring segments to one
+the set size, so sets are handled in size bands.
+
+Many unlike sets would agree in having an empty segment. With S more segments,
+similar sets agree in S + 1 of them, so a set with at most S empty segments is
+found by the others alone, and only that subset of its segments is indexed. Small sets have too few elements for this. There, a cost
+estimate for the corpus decides whether two neighbouring segments share an
 index entry that also holds its one-deletion neighbourhood, which covers two
 differences instead of one.
 
@@ -40,6 +43,8 @@ PARITIES = [f"p{i}" for i in range(8)]
 REMEMBERED_WORDS = 400_000
 # Ids up to this number are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+# Documents on each side of a cell of pairs that are verified together.
+CELL_DOCUMENTS = 256
 # Cost of one chance candidate against one index entry, times the share of documents in a size band.
 CANDIDATE_COST = 1e-4
 
@@ -85,18 +90,33 @@ class Partition:
 
     @cache
     def bands(self) -> list[int]:
-        """Upper sizes of the bands, each about three similarity steps wide."""
+        """Upper sizes of the bands, each about two similarity steps wide."""
         uppers = [1]
         while uppers[-1] < 1 << 40:
-            uppers.append(max(uppers[-1] + 1, int(uppers[-1] * (100 / self.percent) ** 3)))
+            uppers.append(max(uppers[-1] + 1, int(uppers[-1] * (100 / self.percent) ** 2)))
         return uppers
 
     def differences(self, upper: int) -> int:
         """Most elements in which two similar sets of at most this size differ."""
         return 2 * upper * (100 - self.percent) // (100 + self.percent)
 
+    @cache
+    def spare(self, upper: int) -> int:
+        """Segments beyond those that the differences ask for: as many as are expected to be empty, with a margin."""
+        needed = self.differences(upper) + 1
+        for spare in range(1, needed // 2 + 1):
+            # The smallest set that looks for partners in the band has the most empty segments.
+            load = upper * (self.percent / 100) ** 3 / (needed + spare)
+            empty = (needed + spare) * math.exp(-load)
+            if spare >= empty + 3 * math.sqrt(empty):
+                return spare
+        return 0
+
+    @cache
     def doubled(self, upper: int) -> bool:
         """Whether index entries of two segments with their one-deletion neighbourhoods cost less in this band."""
+        if self.spare(upper) or self.differences(upper) == 0:
+            return False
         load = upper / (self.differences(upper) + 1) * 0.85
         chance = CANDIDATE_COST * self.documents
         single = 2 * (1 + chance * math.exp(-load))
@@ -108,7 +128,8 @@ class Partition:
         uppers = self.bands()
         out = []
         for band in range(bisect_left(uppers, len(grams)), bisect_left(uppers, most) + 1):
-            segments = self.differences(uppers[band]) + 1
+            spare = self.spare(uppers[band])
+            segments = self.differences(uppers[band]) + 1 + spare
             # Segments are ranges of the hash, so a sorted set lies in them one after the other.
             at = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
             edges = np.searchsorted(at, np.arange(segments + 1, dtype=np.uint64))
@@ -116,7 +137,7 @@ class Partition:
             values = _mix(grams + np.uint64(1))
             sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)))
             seed = np.uint64((band + 1) << 40)
-            if segments > 1 and self.doubled(uppers[band]):
+            if self.doubled(uppers[band]):
                 pairs = segments // 2
                 wide = edges[: 2 * pairs + 1 : 2]
                 totals = sums[wide[1:]] - sums[wide[:-1]]
@@ -125,7 +146,10 @@ class Partition:
                 out.append(_mix(seed + numbers[owner] + _mix(totals[owner] - values[: wide[-1]] + np.uint64(2))))
                 edges, numbers = edges[2 * pairs :], numbers[2 * pairs :]
             totals = sums[edges[1:]] - sums[edges[:-1]]
-            out.append(_mix(seed + numbers + _mix(totals + np.uint64(3))))
+            full = np.diff(edges) > 0
+            if not spare or len(full) - full.sum() > spare:
+                full[:] = True
+            out.append(_mix(seed + numbers[full] + _mix(totals[full] + np.uint64(3))))
         return np.unique(np.concatenate(out))
 
 
@@ -161,7 +185,7 @@ def _gram_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            grams = [shingle(text).view(np.int64) for text in texts_of(batch, 1)]
+            grams = [np.sort(shingle(text).view(np.int64)) for text in texts_of(batch, 1)]
             offsets = np.concatenate(([0], np.cumsum([len(g) for g in grams]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(grams))], ["id", "grams"])
 
@@ -182,14 +206,37 @@ def _may_link(percent: int) -> Column:
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = cut_lineage(pairs)
-    ids = cut_lineage(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    grams = cut_lineage(_gram_sets(documents, ids, width))
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - common
-    return cut_lineage(pairs.join(grams.toDF("b", "grams_b"), "b").join(grams.toDF("a", "grams_a"), "a")
-                       .filter(common * 100 >= union * percent).select("a", "b"))
+    """The pairs (hub, a, b) whose whole sets are similar enough, as (a, b).
+
+    Many pairs share their documents, so sets don't travel with each pair: the
+    pairs around a hub are cut into cells of a bounded number of documents, and
+    each set goes once to every cell that needs it.
+    """
+    pairs = cut_lineage(pairs.groupBy("a", "b").agg(F.min("hub").alias("hub")))
+    sides = pairs.select("hub", F.col("a").alias("id")).union(pairs.select("hub", "b"))
+    parts = sides.groupBy("hub").agg(F.ceil(F.approx_count_distinct("id") / CELL_DOCUMENTS).alias("parts"))
+    cell = F.xxhash64("hub", F.pmod(F.xxhash64("a"), "parts"), F.pmod(F.xxhash64("b"), "parts"))
+    cells = cut_lineage(pairs.join(parts, "hub").select("a", "b", cell.alias("cell")))
+    places = cut_lineage(cells.select("cell", F.col("a").alias("id")).union(cells.select("cell", "b")).distinct())
+    # Small cells are checked together.
+    tasks = F.lit(1 + places.count() // (4 * CELL_DOCUMENTS))
+    grams = cut_lineage(_gram_sets(documents, cut_lineage(places.select("id").distinct()), width))
+    sent = places.select("id", F.pmod("cell", tasks).alias("task")).distinct().join(grams, "id")
+
+    def compare(one: pa.Table, other: pa.Table) -> pa.Table:
+        lists = other.column("grams").combine_chunks()
+        flat, edges = lists.values.to_numpy(), lists.offsets.to_numpy()
+        place = {name: i for i, name in enumerate(other.column("id").to_pylist())}
+        kept = []
+        for a, b in zip(one.column("a").to_pylist(), one.column("b").to_pylist()):
+            x, y = (flat[edges[place[side]] : edges[place[side] + 1]] for side in (a, b))
+            both = np.sort(np.concatenate((x, y)), kind="stable")  # merges two sorted runs
+            common = int((both[1:] == both[:-1]).sum())
+            kept.append(common * 100 >= (len(both) - common) * percent)
+        return one.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    cells = cells.select("a", "b", F.pmod("cell", tasks).alias("task"))
+    return cut_lineage(cells.groupBy("task").cogroup(sent.groupBy("task")).applyInArrow(compare, "a long, b long"))
 
 
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -216,7 +263,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     about = nodes.select("node", "size", *PARITIES)
     to_hub = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     close = to_hub.join(_named(about, "a"), "a").join(_named(about, "b"), "b").filter(_may_link(percent))
-    links = _verified(documents, close.select("a", "b"), width, percent)
+    links = _verified(documents, close.select(F.col("a").alias("hub"), "a", "b"), width, percent)
     groups = connected_components(links)
 
     # Entries whose members the hubs did not all connect: try their pairs across components.
@@ -226,8 +273,8 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     one, other = _named(open_, "a"), _named(open_, "b")
     across = one.join(other, (F.col("entry_a") == F.col("entry_b")) & (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
                       & (F.col("a") != F.col("hub_a")) & (F.col("b") != F.col("hub_a")) & _may_link(percent))
-    across = cut_lineage(across.select("a", "b", "component_a", "component_b").distinct())
-    bridges = _verified(documents, across.select("a", "b"), width, percent).join(across, ["a", "b"])
+    across = cut_lineage(across.groupBy("a", "b", "component_a", "component_b").agg(F.min("hub_a").alias("hub")))
+    bridges = _verified(documents, across.select("hub", "a", "b"), width, percent).join(across, ["a", "b"])
     merged = connected_components(bridges.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 
     merged = merged.toDF("component", "whole")
