@@ -153,28 +153,41 @@ class Partition:
         return np.unique(np.concatenate(out))
 
 
-def _shingled(documents: DataFrame, width: int, partition: Partition) -> DataFrame:
-    """id, size, set fingerprint (null for no words), parity words and index entries of each document."""
+def _described(documents: DataFrame, width: int) -> DataFrame:
+    """id, size, set fingerprint (null for no words) and parity words of each document."""
     shingle = Shingler(width)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            sizes, prints, parities, entries = [], [], [], []
+            sizes, prints, parities = [], [], []
             for text in texts_of(batch, 1):
                 grams = shingle(text)
                 sizes.append(len(grams))
                 prints.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
                 odd = np.bincount((grams & np.uint64(511)).astype(np.int64), minlength=512) & 1
                 parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                entries.append(partition.entries(grams).view(np.int64) if len(grams) else np.zeros(0, dtype=np.int64))
-            offsets = np.concatenate(([0], np.cumsum([len(e) for e in entries]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 *(pa.array(column) for column in np.array(parities).T.copy()), pa.ListArray.from_arrays(offsets, np.concatenate(entries))],
-                ["id", "size", "print", *PARITIES, "entries"])
+                 *(pa.array(column) for column in np.array(parities).T.copy())], ["id", "size", "print", *PARITIES])
 
     words = ", ".join(f"{p} long" for p in PARITIES)
-    return documents.select("doc_id", "text").mapInArrow(rows, f"id long, size long, print binary, {words}, entries array<long>")
+    return documents.select("doc_id", "text").mapInArrow(rows, f"id long, size long, print binary, {words}")
+
+
+def _indexed(documents: DataFrame, width: int, partition: Partition) -> DataFrame:
+    """id and entry: a row for each index entry of each document.
+
+    Texts are read again for this, since the entries take more room than the texts.
+    """
+    shingle = Shingler(width)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1):
+            entries = [partition.entries(grams) if len(grams := shingle(text)) else grams for text in texts_of(batch, 1)]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(e) for e in entries])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(entries).view(np.int64))], ["id", "entry"])
+
+    return documents.select("doc_id", "text").mapInArrow(rows, "id long, entry long")
 
 
 def _gram_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -246,7 +259,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     n-grams. A null text or one without words has no n-grams and links with
     nothing. doc_id must be unique.
     """
-    sets = cut_lineage(_shingled(documents, width, Partition(percent, documents.count())))
+    sets = cut_lineage(_described(documents, width))
     # Equal sets are one node, named by their smallest id.
     nodes = cut_lineage(sets.groupBy(F.coalesce("print", F.col("id").cast("string").cast("binary")).alias("print")).agg(
         F.min("id").alias("node"), F.min_by(F.struct("size", *PARITIES), "id").alias("about")).select("print", "node", "about.*"))
@@ -254,7 +267,8 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     # Members of each entry that several documents share, and the hub among them: the one in the fullest entries.
     same = Window.partitionBy("entry")
-    shared = sets.select("id", F.explode("entries").alias("entry")).withColumn("n", F.count("*").over(same)).filter("n > 1")
+    indexed = _indexed(documents, width, Partition(percent, sets.count()))
+    shared = indexed.withColumn("n", F.count("*").over(same)).filter("n > 1")
     members = cut_lineage(shared.join(node_of, "id").select("entry", "node", "n").distinct())
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     hub = F.max(F.struct("weight", (-F.col("node")).alias("minus"))).over(same)
