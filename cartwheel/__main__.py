@@ -34,9 +34,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint-dir", help="shared folder for written tables, if the session has none")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"cartwheel {args.job}").getOrCreate()
-    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+    builder = SparkSession.builder.appName(f"cartwheel {args.job}")
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = builder.getOrCreate()
     result = resolve(args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

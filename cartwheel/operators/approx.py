@@ -1,69 +1,36 @@
 """Approximate aggregates for cheap dashboards at scale, with stated error bounds.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
+Sketches (theta sketches for distinct counts, Greenwald-Khanna summaries for
 quantiles) are merged map-side, so only small fixed-size states are
 shuffled, however large a group is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import date_key, is_type
 from cartwheel.schema import PURCHASE, VIEW
-from cartwheel.session import cut_lineage
-
-# Requested relative standard deviation of the distinct-count sketches. Spark rounds it
-# to precision 14 (16,384 registers, 0.86% standard error), so a 5% error bound sits
-# about six standard errors out. Precision 13 was measured at up to 2.8% error on
-# 255 daily estimates: inside the bound, but too close for a guarantee.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this many distinct values are recounted exactly.
-EXACT_BELOW = 200
+
+# Theta sketches keep 2^13 hashes: exact counts below that, about 1.1% standard error above.
+SKETCH_LOG_SIZE = 13
 # Quantile summaries with rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_users(clean: DataFrame) -> DataFrame:
-    """Estimated distinct users, buyers and sessions per date.
+def _approx_distinct(value: Column) -> Column:
+    # Values are hashed first, because the sketch passes over empty strings.
+    sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LOG_SIZE)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
 
-    Each estimate is a HyperLogLog++ count. Dates where some estimate is small
-    are recounted exactly in one extra pass over only the rows that can count
-    toward a small measure (for buyers, only purchase rows), so small counts
-    are exact while large ones never shuffle more than a sketch per partition.
-    """
-    # Two passes (sketch, then exact recount) read a checkpoint of just the four columns they need.
-    day = cut_lineage(
-        clean.select(
-            date_key("event_time").alias("date_key"),
-            "user_id",
-            F.when(is_type(PURCHASE), F.col("user_id")).alias("buyer"),
-            "user_session",
-        )
-    )
-    measures = {"active_users": "user_id", "buyers": "buyer", "sessions": "user_session"}
-    est = day.groupBy("date_key").agg(
-        *[F.approx_count_distinct(c, DISTINCT_RSD).alias(n) for n, c in measures.items()]
-    )
-    small = {n: F.col(n) < EXACT_BELOW for n in measures}
-    need = est.select("date_key", *[flag.alias(f"_small_{n}") for n, flag in small.items()]).filter(
-        F.greatest(*[F.col(f"_small_{n}") for n in measures])
-    )
-    # One row per date: the flag table is bounded by the calendar.
-    useful = F.col("_small_active_users") | F.col("_small_sessions") | (
-        F.col("_small_buyers") & F.col("buyer").isNotNull()
-    )
-    recount = (
-        day.join(F.broadcast(need), "date_key")
-        .filter(useful)
-        .groupBy("date_key")
-        .agg(*[F.count_distinct(F.when(F.col(f"_small_{n}"), F.col(c))).alias(f"_exact_{n}") for n, c in measures.items()])
-    )
-    out = est.join(recount, "date_key", "left")
-    return out.select(
-        "date_key",
-        *[F.when(small[n], F.col(f"_exact_{n}")).otherwise(F.col(n)).alias(n) for n in measures],
+
+def approx_daily_active_users(clean: DataFrame) -> DataFrame:
+    """Estimated distinct users, buyers and sessions per date, in one pass; small counts are exact."""
+    return clean.groupBy(date_key("event_time").alias("date_key")).agg(
+        _approx_distinct(F.col("user_id")).alias("active_users"),
+        _approx_distinct(F.when(is_type(PURCHASE), F.col("user_id"))).alias("buyers"),
+        _approx_distinct(F.col("user_session")).alias("sessions"),
     )
 
 

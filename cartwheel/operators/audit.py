@@ -48,7 +48,7 @@ def _invalid_rule(field: str) -> F.Column | None:
         p = cast_price(c)
         return p.isNull() | (p <= 0)
     if field in ("product_id", "category_id", "user_id"):
-        return ~c.rlike("^[0-9]+$")
+        return ~c.rlike(r"^[0-9]+\z")
     if field == "user_session":
         return F.length(c) != 36
     return None

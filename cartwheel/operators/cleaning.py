@@ -59,7 +59,7 @@ def is_valid(prefix: str = "") -> Column:
 def dedup_events(typed: DataFrame) -> DataFrame:
     """One row per dedup key (NULLs equal), keeping the smallest (main, sub) category pair.
 
-    A single hash aggregate: exact copies collapse in the map-side partial
+    A single aggregate: exact copies collapse in the map-side partial
     aggregate, so a heavily repeated row never lands whole in one reducer.
     """
     return (

@@ -6,9 +6,10 @@ pulling a file through one task: each file split is scanned in parallel, the
 lines of each split are counted, and a running total over the (few) splits of
 a file gives the first line number of every split.
 
-A line is split into fields by Spark's own CSV parser (``from_csv``, with the
-double-quote doubling rule); the field count is taken from the same line with
-quoted sections collapsed, so quoted commas do not count.
+Only a newline ends a line; one carriage return before it belongs to the line
+end. A line is cut into fields once, and both the field count and the values
+come from those fields. A field wholly in double quotes may hold commas and
+doubled quotes; any other quote is an ordinary character.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from pyspark.sql import types as T
 
 from cartwheel.schema import RAW_FIELDS
 
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED = '"([^"]|"")*"'
-_RAW_DDL = ", ".join(f"{c} STRING" for c in RAW_FIELDS)
+# Possessive repeats keep the match linear and flat for fields of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw text lines of CSV files with file path and split offset; CR LF and LF both end a line."""
-    reader = spark.read.format("text")
+    """Raw text lines of CSV files with file path and split offset; only LF ends a line."""
+    reader = spark.read.format("text").option("lineSep", "\n")
     df = reader.load(paths if isinstance(paths, list) else [paths])
     return df.select(
         F.col("value").alias("line"),
@@ -54,25 +55,29 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     joined = tagged.join(offsets, ["file_path", "_block"])
     line_no = F.col("_offset") + (F.col("_id") - F.col("_first_id")) + 1
-    return joined.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
+    return joined.select("file_name", line_no.cast("bigint").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line"))
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, quoted sections counted as one field."""
-    collapsed = F.regexp_replace(line, _QUOTED, "Q")
-    return F.size(F.split(collapsed, ",", -1)).cast("int")
+def split_fields(line: Column) -> Column:
+    """The line's comma-separated fields as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
 def bind_fields(line: Column) -> Column:
-    """Struct of the nine event fields parsed from a line; empty fields become ''."""
-    parsed = F.from_csv(line, _RAW_DDL, CSV_OPTIONS)
-    return F.struct(*[F.coalesce(parsed[c], F.lit("")).alias(c) for c in RAW_FIELDS])
+    """Struct of the nine event fields of a line; empty fields are ''."""
+    fields = split_fields(line)
+    return F.struct(*[_unquote(fields[i]).alias(c) for i, c in enumerate(RAW_FIELDS)])
 
 
 def data_lines(numbered: DataFrame) -> DataFrame:
     """Numbered lines minus each file's header (line 1, BOM included) and blank lines, with field_count."""
     return numbered.filter((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
-        "field_count", field_count(F.col("line"))
+        "field_count", F.size(split_fields(F.col("line")))
     )
 
 

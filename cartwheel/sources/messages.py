@@ -15,10 +15,8 @@ from pyspark.sql import types as T
 
 from cartwheel.schema import RAW_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in RAW_FIELDS] + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+_EVENTS = T.ArrayType(T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_FIELDS]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_events(raw: DataFrame) -> DataFrame:
@@ -31,27 +29,20 @@ def encode_events(raw: DataFrame) -> DataFrame:
 
 
 def _decoded(value: Column) -> Column:
-    text = value.cast("string")
-    return F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    """The value as the elements of a JSON array, so that text after a first object is seen; null if not JSON."""
+    return F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _EVENTS, _STRICT)
 
 
 def is_accepted(value: Column) -> Column:
-    """True when the value is UTF-8 text of one JSON object."""
-    text = value.cast("string")
+    """True when the value is UTF-8 text of exactly one JSON object."""
     parsed = _decoded(value)
-    return (
-        value.isNotNull()
-        & F.is_valid_utf8(text)
-        & (F.trim(text) != "")
-        & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-    )
+    return value.isNotNull() & F.is_valid_utf8(value.cast("string")) & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
 
 
 def decode_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """The nine raw fields of every accepted message, values unchanged."""
     accepted = messages.filter(is_accepted(F.col(value)))
-    return accepted.select(_decoded(F.col(value)).alias("_m")).select(*[F.col(f"_m.{c}").alias(c) for c in RAW_FIELDS])
+    return accepted.select(F.get(_decoded(F.col(value)), F.lit(0)).alias("_m")).select(*[F.col(f"_m.{c}").alias(c) for c in RAW_FIELDS])
 
 
 def message_rejects(messages: DataFrame, value: str = "msg_value") -> DataFrame:

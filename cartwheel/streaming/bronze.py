@@ -44,12 +44,14 @@ def land_topic(
 ) -> None:
     """Drain a topic stream into JSON-lines landing files of at most ``max_lines`` lines.
 
-    Each accepted message value is written as one line, unchanged. The file
+    Each accepted message value is written as one line, its values unchanged. The file
     sink names files uniquely, writes none for an empty batch, and records a
     batch's files as committed only after they have all landed; progress on
     the topic is committed after that, so a stop before it lands them again.
     """
-    accepted = messages.filter(is_accepted(F.col("msg_value"))).select(F.col("msg_value").cast("string").alias("value"))
+    # Line breaks in a JSON text are white space between its parts, never part of a value.
+    text = F.translate(F.col("msg_value").cast("string"), "\r\n", "  ").alias("value")
+    accepted = messages.filter(is_accepted(F.col("msg_value"))).select(text)
     rejects = message_rejects(messages)
     run_all(
         [
@@ -93,7 +95,7 @@ def ingest_csv(
     batch scan. Each batch writes into folders named by its batch id, replaced
     whole on a retry, so a replayed batch never doubles rows.
     """
-    lines = spark.readStream.format("text")
+    lines = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         lines = lines.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = lines.load(csv_dir).select(

@@ -11,7 +11,7 @@ from cartwheel.schema import CLEAN_SCHEMA, MONEY_TYPE, PURCHASE
 from cartwheel.streaming import changelog
 from cartwheel.streaming.lists import ListSnapshot
 from cartwheel.streaming.runner import run_until_caught_up
-from cartwheel.streaming.state import state_partitions, use_disk_backed_state
+from cartwheel.streaming.state import use_disk_backed_state
 
 
 def clean_table_stream(spark: SparkSession, silver_dir: str, extra_columns: dict | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def clean_table_stream(spark: SparkSession, silver_dir: str, extra_columns: dict
     return spark.readStream.schema(schema).parquet(silver_dir)
 
 
-def hourly_counts(clean: DataFrame, changes_dir: str, checkpoint_dir: str, source_dir: str | None = None) -> None:
+def hourly_counts(clean: DataFrame, changes_dir: str, checkpoint_dir: str, partitions: int | None = None) -> None:
     """Per tumbling UTC hour, event type and user: events so far, as an update-mode changelog.
 
     Keeping the user in the state key makes the distinct-user count exact:
@@ -41,7 +41,7 @@ def hourly_counts(clean: DataFrame, changes_dir: str, checkpoint_dir: str, sourc
         .foreachBatch(changelog.batch_writer(changes_dir))
         .option("checkpointLocation", checkpoint_dir),
         spark=spark,
-        partitions=state_partitions(spark, source_dir) if source_dir else None,
+        partitions=partitions,
     )
 
 
@@ -54,7 +54,7 @@ def hourly_table(spark: SparkSession, changes_dir: str) -> DataFrame:
     ).select("window_start", "window_end", "event_type", "events", "users")
 
 
-def daily_gmv(clean: DataFrame, changes_dir: str, checkpoint_dir: str, source_dir: str | None = None) -> None:
+def daily_gmv(clean: DataFrame, changes_dir: str, checkpoint_dir: str, partitions: int | None = None) -> None:
     """Running purchase value and purchase rows per date, brand and main category (update mode)."""
     use_disk_backed_state(clean.sparkSession)
     agg = (
@@ -68,7 +68,7 @@ def daily_gmv(clean: DataFrame, changes_dir: str, checkpoint_dir: str, source_di
         .foreachBatch(changelog.batch_writer(changes_dir))
         .option("checkpointLocation", checkpoint_dir),
         spark=spark,
-        partitions=state_partitions(spark, source_dir) if source_dir else None,
+        partitions=partitions,
     )
 
 

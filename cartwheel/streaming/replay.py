@@ -26,7 +26,7 @@ def replay_csv(
     and do not stop the file. Each micro-batch publishes into its own folder,
     replaced whole on retry, so a replay never publishes a file twice.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(csv_dir).select(

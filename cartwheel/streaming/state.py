@@ -10,7 +10,6 @@ uploads only the changes of each micro-batch to the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,23 +28,3 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
         spark.conf.set(CHANGELOG_KEY, "true")
 
-
-# Input bytes per state partition when a stateful query first starts.
-BYTES_PER_STATE_PARTITION = 1 << 30
-
-
-def state_partitions(spark: SparkSession, input_dir: str) -> int:
-    """Shuffle (and state store) partitions for a stateful query starting on ``input_dir``.
-
-    A stateful query fixes its partition count at its first start. The
-    session's setting is the upper bound; below it, one partition per GiB of
-    input, and at least one per core, so a small input does not open and
-    commit hundreds of near-empty state stores every micro-batch.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if configured <= spark.sparkContext.defaultParallelism:
-        return configured
-    files = spark.read.parquet(input_dir).select(F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("s"))
-    total = files.distinct().agg(F.sum("s")).first()[0] or 0
-    wanted = max(spark.sparkContext.defaultParallelism, -(-int(total) // BYTES_PER_STATE_PARTITION))
-    return max(1, min(configured, wanted))

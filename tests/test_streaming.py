@@ -37,7 +37,7 @@ def test_incremental_runs_accept_late_events_drop_repeats_and_never_retract(spar
         seen[run] = df.count()
 
     silver.incremental_runs(spark, [(0, run0), (1, run1)], f"{root}/bronze", f"{root}/silver", root, after_run=[capture])
-    out = silver.read_silver(spark, f"{root}/silver")
+    out = silver.read_silver(spark, f"{root}/silver", by_run=True)
     by_run = {r.first_run: r["count"] for r in out.groupBy("first_run").count().collect()}
     # Run 0: b is not yet a bot (60 events in one session), so its 60 rows plus u1's row are written.
     # Run 1: b crosses 100 per session, its new rows are dropped; the repeat is dropped; the late row is kept.
@@ -153,5 +153,42 @@ def test_watermark_drops_only_rows_strictly_older_than_latest_minus_delay(spark)
         dict(event_time="2025-01-08 00:00:00 UTC", user_session="fresh"),
     ])
     silver.incremental_runs(spark, [(0, run0), (1, run1)], f"{root}/bronze", f"{root}/silver", root, watermark="72 hours")
-    got = sorted((r.user_session, r.first_run) for r in silver.read_silver(spark, f"{root}/silver").collect())
+    got = sorted((r.user_session, r.first_run) for r in silver.read_silver(spark, f"{root}/silver", by_run=True).collect())
     assert got == [("a", 0), ("edge", 1), ("epoch", 0), ("fresh", 1)]
+
+
+def test_csv_fields_are_split_once(spark, tmp_path):
+    # Made-up lines: bare, doubled and unclosed quotes, a lone carriage return and a very long quoted field.
+    long = "x," * 100_000
+    lines = [",".join("abcdefghi"), 'a,b"c,d,e"f,g,h,i,j,k', 'a,"b,""c""",d,e,f,g,h,i,j', 'a,"b,c,d,e,f,g,h,i', "a\rb,,,,,,,,\r",
+             f'"{long}",b,c,d,e,f,g,h,i', 'a,"b,c,d,e,f,g,h']
+    (tmp_path / "2025-Jan.part-000.csv").write_bytes("\n".join(["header", *lines]).encode())
+    got = [list(r) for r in csv_files.csv_event_scan(spark, str(tmp_path)).collect()]
+    assert sorted(got) == sorted([
+        list("abcdefghi"), ["a", 'b"c', "d", 'e"f', "g", "h", "i", "j", "k"], ["a", 'b,"c"', *"defghij"],
+        ["a", '"b', *"cdefghi"], ["a\rb", *[""] * 8], [long, *"bcdefghi"]])
+    assert [(r.line_no, r.field_count) for r in csv_files.csv_rejects(spark, str(tmp_path)).collect()] == [(8, 8)]
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Made-up message values, most of them deliberately broken.
+    bad = ["", " ", "{", "[]", "[{}]", "1", "null", '{"brand":"x"} x', '{"brand":"x"}{"brand":"y"}', '{"brand":"x"},{"brand":"y"}',
+           "{'brand':'x'}", '{"price":NaN}', "text", None]
+    good = ["{}", '{"brand":"x","other":[1]}', ' {"brand":\n null} ']
+    frame = spark.createDataFrame([(v.encode() if v is not None else None,) for v in bad + good], "msg_value binary")
+    from cartwheel.sources.messages import decode_messages
+
+    assert sorted(str(r.brand) for r in decode_messages(frame).collect()) == ["None", "None", "x"]
+
+
+def test_watermark_keeps_the_oldest_events_of_the_first_run(spark, scratch_dir):
+    from cartwheel.schema import RAW_SCHEMA
+    from cartwheel.streaming import lists, silver
+
+    root = f"{scratch_dir}/oldest"
+    row = ("0001-01-02 00:00:00 UTC", "view", "1", "2", "a.b", "x", "1.00", "3", "s")
+    nothing = spark.createDataFrame([("bad-time", *row[1:])], RAW_SCHEMA)
+    silver.incremental_runs(spark, [(0, nothing)], f"{root}/raw0", f"{root}/clean0", f"{root}/state0", after_run=[lambda run, new: new.count()])
+    assert silver.read_silver(spark, f"{root}/clean0").count() == 0
+    silver.incremental_runs(spark, [(0, spark.createDataFrame([row], RAW_SCHEMA))], f"{root}/raw", f"{root}/clean", f"{root}/state", watermark="72 hours")
+    assert silver.read_silver(spark, f"{root}/clean").count() == 1
