@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import audit, marts
 from cartwheel.plans.reports import print_report
-from cartwheel.schema import CLEAN_COLUMNS, RAW_FIELDS, RAW_SCHEMA
+from cartwheel.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from cartwheel.session import prepare
 from cartwheel.sources.lake import Lakehouse
 from cartwheel.streaming import bronze, lists, silver
@@ -25,10 +25,7 @@ def full_refresh(spark: SparkSession, topic_stream: Callable[[], DataFrame], roo
     bronze_dir, rejects_dir, silver_dir = f"{root}/bronze", f"{root}/bronze_rejects", f"{root}/silver"
     bronze.ingest_topic(topic_stream(), bronze_dir, rejects_dir, f"{root}/checkpoints/topic")
     raw = spark.read.schema(RAW_SCHEMA).parquet(bronze_dir)
-    snapshot = lists.ListSnapshot(
-        activity=_stored(spark, raw, f"{root}/lists/activity", lambda r: lists.session_activity(r)),
-        carts=_stored(spark, raw, f"{root}/lists/carts", lambda r: lists.session_cart_counts(r)),
-    )
+    snapshot = lists.advance(spark, raw, f"{root}/lists", 0)
     silver.refresh_silver(spark, bronze_dir, silver_dir, f"{root}/checkpoints/silver", snapshot)
     clean = silver.read_silver(spark, silver_dir).select(*CLEAN_COLUMNS)
     lake = Lakehouse(spark, f"{root}/gold")
@@ -46,9 +43,3 @@ def full_refresh(spark: SparkSession, topic_stream: Callable[[], DataFrame], roo
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.unionByName(lake.row_counts(marts.GOLD_TABLES))
-
-
-def _stored(spark: SparkSession, raw: DataFrame, path: str, build) -> DataFrame:
-    """List counts over the whole raw table as it stands, written once and read back."""
-    build(raw.select(*RAW_FIELDS)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

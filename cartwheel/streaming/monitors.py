@@ -78,8 +78,8 @@ def daily_gmv_table(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 def new_alerts(snapshot: ListSnapshot, alerts: DataFrame | None, run: int) -> DataFrame:
     """Keys listed by this run's snapshot that no earlier run has alerted on."""
-    listed = snapshot.bots().select(F.lit("bot").alias("kind"), F.col("user_id").alias("key_value")).unionByName(
-        snapshot.spam().select(F.lit("spam").alias("kind"), F.col("user_session").alias("key_value"))
+    listed = snapshot.bots.select(F.lit("bot").alias("kind"), F.col("user_id").alias("key_value")).unionByName(
+        snapshot.spam.select(F.lit("spam").alias("kind"), F.col("user_session").alias("key_value"))
     )
     if alerts is not None:
         listed = listed.join(alerts.select("kind", "key_value"), ["kind", "key_value"], "left_anti")
