@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from cartwheel.schema import RAW_FIELDS
 
 _EVENTS = T.ArrayType(T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_FIELDS]))
+# Everything up to the next number outside a string, and that number.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,7 +44,9 @@ def is_accepted(value: Column) -> Column:
 def decode_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """The nine raw fields of every accepted message, values unchanged."""
     accepted = messages.filter(is_accepted(F.col(value)))
-    return accepted.select(F.get(_decoded(F.col(value)), F.lit(0)).alias("_m")).select(*[F.col(f"_m.{c}").alias(c) for c in RAW_FIELDS])
+    # As strings, numbers are not rewritten: 12.50 stays 12.50.
+    quoted = F.regexp_replace(F.col(value).cast("string"), _NUMBER, '$1"$2"')
+    return accepted.select(F.get(_decoded(quoted), F.lit(0)).alias("_m")).select(*[F.col(f"_m.{c}").alias(c) for c in RAW_FIELDS])
 
 
 def message_rejects(messages: DataFrame, value: str = "msg_value") -> DataFrame:
