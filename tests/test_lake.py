@@ -27,3 +27,11 @@ def test_compaction_rewrites_into_fewer_files_with_the_same_rows(spark):
     assert len(files) == 1
     assert sorted(r.x for r in compacted.collect()) == list(range(1000))
     assert spark.read.parquet(landed).count() == 1000
+
+
+def test_rows_appended_after_a_compaction_reach_readers(spark):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"))
+    lake.overwrite(spark.range(10).toDF("x").repartition(5), "t")
+    lake.compact("t")
+    assert lake.append(spark.range(10, 15).toDF("x"), "t").count() == 15
+    assert sorted(r.x for r in lake.compact("t").collect()) == list(range(15))
