@@ -31,7 +31,7 @@ def inbox_file_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the raw events and publish them to a topic folder in write batches of at most 500."""
+    """Encode the raw events and publish them to a topic folder."""
     prepare(spark)
     folder = new_run_folder(spark, "topic")
     publish_to_folder(messages.encode_events(raw_events(spark, data_dir)), folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources import csv_files
 from cartwheel.sources.messages import encode_events
-from cartwheel.sources.topic_folder import publish_to_folder
+from cartwheel.sources.topic_folder import next_offset, publish_to_folder
 from cartwheel.streaming.runner import run_until_caught_up
 
 
@@ -40,7 +40,9 @@ def replay_csv(
         numbered = csv_files.data_lines(csv_files.number_lines(batch)).persist()
         try:
             target = f"{topic_dir}/batch={batch_id}"
-            publish_to_folder(encode_events(csv_files.events_from_lines(numbered)), target, mode="overwrite")
+            events = encode_events(csv_files.events_from_lines(numbered))
+            # A retried batch may number on from its first try; its messages are replaced whole.
+            publish_to_folder(events, target, mode="overwrite", first_offset=next_offset(spark, topic_dir))
             csv_files.rejects_from_lines(numbered).write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
         finally:
             numbered.unpersist()

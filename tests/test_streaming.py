@@ -192,3 +192,38 @@ def test_watermark_keeps_the_oldest_events_of_the_first_run(spark, scratch_dir):
     assert silver.read_silver(spark, f"{root}/clean0").count() == 0
     silver.incremental_runs(spark, [(0, spark.createDataFrame([row], RAW_SCHEMA))], f"{root}/raw", f"{root}/clean", f"{root}/state", watermark="72 hours")
     assert silver.read_silver(spark, f"{root}/clean").count() == 1
+
+
+def test_numbers_in_messages_keep_their_text(spark):
+    # Made-up message values.
+    values = ['{"price":12.50,"brand":"a \\" : 7, b","user_id": -1e2 , "product_id":1}', '{"price":"3.10","brand":true}',
+              '{"brand":"' + 'x\\n1' * 50_000 + '","price":0.0}']
+    frame = spark.createDataFrame([(v.encode(),) for v in values], "msg_value binary")
+    from cartwheel.sources.messages import decode_messages
+
+    one, two, three = decode_messages(frame).collect()
+    assert (one.price, one.brand, one.user_id, one.product_id) == ("12.50", 'a " : 7, b', "-1e2", "1")
+    assert (two.price, two.brand) == ("3.10", "true")
+    assert (three.price, len(three.brand)) == ("0.0", 150_000)
+
+
+def test_offsets_identify_messages_across_publishes(spark, scratch_dir):
+    from cartwheel.sources.topic_folder import publish_to_folder
+
+    folder = tempfile.mkdtemp(dir=scratch_dir) + "/topic"
+    messages = spark.createDataFrame([(b"k", b"1"), (b"k", b"2")], "msg_key binary, msg_value binary")
+    for _ in range(2):
+        publish_to_folder(messages, folder)
+    published = topic.read_folder(spark, folder)
+    assert published.select("topic_partition", "msg_offset").distinct().count() == published.count() == 4
+
+
+def test_stored_lists_are_read_without_counting_again(spark, scratch_dir):
+    raw = rows(spark, [dict(user_id="bot", user_session="b", event_time=t(i)) for i in range(101)]
+               + [dict(user_session="carts", event_type="cart", event_time=t(i)) for i in range(51)])
+    snapshot = lists.advance(spark, raw, tempfile.mkdtemp(dir=scratch_dir), 0)
+    assert [r.user_id for r in snapshot.bots.collect()] == ["bot"]
+    assert [r.user_session for r in snapshot.spam.collect()] == ["carts"]
+    kept = silver.clean_stream(raw, snapshot.bots, snapshot.spam)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert kept.count() == 0 and "sum(events" not in plan and "Window" not in plan
