@@ -92,12 +92,12 @@ def exact_top(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int =
 
     Components become floor(scale * x). ``queries`` are rows of ``vectors``; a
     query never finds its own row, and all rows are returned if fewer than k
-    remain. Null vectors and those with null or non-finite components take no
+    remain. Repeated rows count once, as queries and as results. Null vectors and those with null or non-finite components take no
     part. Scores beyond 2^53 are rounded to doubles.
     """
     whole = lambda rows: usable(rows).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     rows, shards = deal(whole(vectors), "shard", vectors.count(), SHARD_ROWS)
-    asked, blocks = deal(whole(queries), "block", queries.count(), BLOCK_QUERIES)
+    asked, blocks = deal(whole(queries).distinct(), "block", queries.count(), BLOCK_QUERIES)
     home = deal(asked, "home", shards * SHARD_ROWS, SHARD_ROWS)[0]
     rows, search = everywhere(rows, "block", blocks), search_tree(k)
 

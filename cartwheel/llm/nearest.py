@@ -120,9 +120,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Both tables have vec_id and embedding; a query never finds the row of its
     own vec_id. Null and zero vectors, and those with null or non-finite
-    components, take no part. With at most k candidates all are returned.
+    components, take no part. Repeated rows count once, as queries and as
+    results. With at most k candidates all are returned.
     """
-    rows, asked = usable(vectors, zero_too=False), usable(queries, zero_too=False)
+    rows, asked = usable(vectors, zero_too=False), usable(queries, zero_too=False).distinct()
     rows, shards = deal(rows, "shard", vectors.count(), SHARD_ROWS)
     asked, blocks = deal(asked.withColumn("bound", F.lit(None).cast("double")), "block", queries.count(), BLOCK_QUERIES)
     return best(search_groups(everywhere(rows, "block", blocks), everywhere(asked, "shard", shards), search_buckets(k)), k)

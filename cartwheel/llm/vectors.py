@@ -46,11 +46,20 @@ def _matrix(group: pa.Table) -> np.ndarray:
     return flat.reshape(group.num_rows, -1)
 
 
+def _without_repeats(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each repeated row once. Equal rows have one id, so they are always in one group."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    kept = np.unique(np.column_stack((ids, vectors.view(np.int64))), axis=0, return_index=True)[1]
+    return ids[kept], vectors[kept]
+
+
 def search_groups(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
     """query_id, vec_id and score of what ``search`` finds in each group of (dims, shard, block).
 
     Queries only meet rows of their own length. ``queries`` has a column
-    ``bound``: the score that a row must reach to matter, or null.
+    ``bound``: the score that a row must reach to matter, or null. A repeated
+    row is found once; queries must not repeat.
     """
 
     def run(one: pa.Table, other: pa.Table) -> pa.Table:
@@ -58,8 +67,9 @@ def search_groups(rows: DataFrame, queries: DataFrame, search: Search) -> DataFr
         if not one.num_rows or not other.num_rows:
             return pa.Table.from_arrays([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
         ids, asked = (t.column("vec_id").to_numpy() for t in (one, other))
+        ids, vectors = _without_repeats(ids, _matrix(one))
         bounds = other.column("bound").to_numpy()
-        at, found, scores = search(ids, _matrix(one), asked, _matrix(other), np.where(np.isnan(bounds), -np.inf, bounds))
+        at, found, scores = search(ids, vectors, asked, _matrix(other), np.where(np.isnan(bounds), -np.inf, bounds))
         return pa.Table.from_arrays([pa.array(asked[at]), pa.array(ids[found]), pa.array(scores.astype(np.float64))], names)
 
     key = ["dims", "shard", "block"]

@@ -50,6 +50,19 @@ def test_tree_search_equals_comparing_all(spark, monkeypatch, shard_rows):
     assert kdtrees.exact_top(frame.limit(0), frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("search", [kdtrees.exact_top, nearest.nearest_neighbours])
+@pytest.mark.parametrize("shard_rows", [40, 10_000])
+def test_repeated_rows_count_once(spark, monkeypatch, search, shard_rows):
+    for module in (kdtrees, nearest):
+        monkeypatch.setattr(module, "SHARD_ROWS", shard_rows)
+    rows = np.random.default_rng(3).standard_normal((100, 6)).astype(np.float32)
+    table = [(i, r.tolist(), 1, 2) for i, r in enumerate(rows)]
+    frame = spark.createDataFrame(table + table[:50] + table[:30], SCHEMA)
+    got = grouped(search(frame, frame.filter("vec_id % 20 = 0")))
+    assert got.keys() == {0, 20, 40, 60, 80}
+    assert all(len({i for i, _ in found}) == len(found) == 20 for found in got.values())
+
+
 def recall(got, want):
     return np.mean([len({i for i, _ in got[q]} & {i for i, _ in found}) / len(found) for q, found in want.items()])
 
