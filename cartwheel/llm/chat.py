@@ -26,6 +26,9 @@ CONTROL = f"({HEAD}|{END})"
 # Other names of the canonical roles.
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+# By default the JSON reader gives up on a record with a text above 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -78,8 +81,10 @@ def fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column
     """Hash of the known nested field paths that occur in a JSON record; other fields don't count."""
     plain = sorted({field for x in layouts for _, field in x.fields})
     found = [F.array_intersect(F.json_object_keys(record), F.lit(plain))]
-    for name, role, text in (x.items for x in layouts if x.items):
-        inner = F.array_intersect(F.json_object_keys(F.get_json_object(record, f"$.{name}[0]")), F.lit([role, text]))
+    lists = [x.items for x in layouts if x.items]
+    items = F.from_json(record, "struct<" + ",".join(f"`{name}`:array<map<string,string>>" for name, _, _ in lists) + ">", ANY_LENGTH)
+    for name, role, text in lists:
+        inner = F.array_intersect(F.map_keys(F.get(items[name], F.lit(0))), F.lit([role, text]))
         found.append(_prefixed(inner, f"{name}[]."))
     paths = F.concat(*(F.coalesce(x, F.lit([]).cast("array<string>")) for x in found))
     return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
@@ -89,7 +94,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
     """Add ``turns``, the record's turns as (role, text); null if the record is null, not JSON or of no known layout."""
     kinds = {x.items[0]: f"array<struct<`{x.items[1]}`:string,`{x.items[2]}`:string>>" for x in layouts if x.items}
     kinds |= {field: "string" for x in layouts for _, field in x.fields}
-    typed = F.from_json(record, "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in kinds.items()) + ">")
+    typed = F.from_json(record, "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in kinds.items()) + ">", ANY_LENGTH)
     turns = F.lit(None)
     for layout in layouts:
         known = F.xxhash64(F.lit("\n".join(layout.paths())))

@@ -33,3 +33,10 @@ def test_texts_and_loss_read_back(spark):
     assert [tuple(t) for t in got[1].turns] == TALK and got[1].loss == ODD + "é😀"
     assert [tuple(t) for t in got[2].turns] == [("", "")] and got[2].loss == ""
     assert formatted_digests(conversation_records(turns.limit(0))).count() == 0
+
+
+def test_a_turn_may_be_longer_than_the_json_readers_default(spark):
+    size = 20_000_001
+    record = F.concat(F.lit('{"messages":[{"role":"user","content":"'), F.repeat(F.lit("x"), F.lit(size)), F.lit('"}]}'))
+    turns = canonical_turns(spark.range(1).select(record.alias("record")))
+    assert turns.select(F.transform("turns", lambda t: F.length(t["text"])).alias("sizes")).first().sizes == [size]
