@@ -257,13 +257,13 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     Similarity is the Jaccard index of the documents' sets of ``width``-word
     n-grams. A null text or one without words has no n-grams and links with
-    nothing. doc_id must be unique.
+    nothing. A doc_id names one text; each repeat of a row gets a row of its own.
     """
     sets = cut_lineage(_described(documents, width))
     # Equal sets are one node, named by their smallest id.
     nodes = cut_lineage(sets.groupBy(F.coalesce("print", F.col("id").cast("string").cast("binary")).alias("print")).agg(
         F.min("id").alias("node"), F.min_by(F.struct("size", *PARITIES), "id").alias("about")).select("print", "node", "about.*"))
-    node_of = sets.filter("size > 0").select("id", "print").join(nodes.select("print", "node"), "print").select("id", "node")
+    node_of = sets.filter("size > 0").select("id", "print").join(nodes.select("print", "node"), "print").select("id", "node").distinct()
 
     # Members of each entry that several documents share, and the hub among them: the one in the fullest entries.
     same = Window.partitionBy("entry")

@@ -28,9 +28,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, the one with the smallest id stays."""
-    copies = link_documents(docs, width=5, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share four fifths of their five-word shingles, the one with the smallest id stays.
+
+    Of repeated rows one stays. Only their texts are moved to find it.
+    """
+    links = cut_lineage(link_documents(docs, width=5, percent=80))
+    copies = links.filter("doc_id != component_id").select("doc_id")
+    repeated = links.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = docs.join(copies.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    return once.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_stages_take_effect_and_keep_the_columns(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=default_model())
     encoded = corpus_pipeline.STAGES[-1][1](spark, last, folder).collect()
     assert {r.doc_id: r.ids for r in encoded} == {i: library.encode(text) for i, text in texts.items()}
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text, 1)] * 3 + [(2, text + " more", 1)] * 2 + [(3, "alone", 1), (4, "twice", 1), (4, "twice", 1), (5, None, 1), (5, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == [1, 3, 4, 5]

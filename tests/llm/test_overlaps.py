@@ -59,6 +59,13 @@ def test_components_equal_comparing_all_pairs(spark, width, percent):
     assert link_documents(frame.limit(0), width, percent).count() == 0
 
 
+def test_repeated_rows_come_out_as_often_as_they_went_in(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text)] * 4 + [(2, text + " more")] * 3 + [(3, "other words")] * 2 + [(4, None)] * 2
+    got = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1)] * 4 + [(2, 1)] * 3 + [(3, 3)] * 2 + [(4, 4)] * 2
+
+
 @pytest.mark.parametrize("documents", [100, 10**9])
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_an_index_entry(documents, percent):
