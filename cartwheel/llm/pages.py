@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.batches import table, text_slices
 
 TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^"'>]++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=>]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -44,6 +44,8 @@ BESIDE_NAMES = {
     "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+# Their ids are often made from a title, such as "related-work".
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 IN_ARTICLE, OUTSIDE = "a", "o"
 
 
@@ -52,8 +54,14 @@ def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ARTICLE or tag in ("html", "body"):
         return False
-    names = (m[1].strip("\"'").lower() for m in NAMED.finditer(attributes))
-    return any(word in BESIDE_NAMES for name in names for word in re.split(r"[^a-z]+", name))
+    for kind, value in NAMED.findall(attributes):
+        if kind.lower() == "id" and (in_article or tag in TITLED):
+            continue
+        # In an article only whole names count, since its parts are named after what they are about.
+        names = value.strip("\"'").lower()
+        if not BESIDE_NAMES.isdisjoint(names.split() if in_article else re.split(r"[^a-z]+", names)):
+            return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, str]]:

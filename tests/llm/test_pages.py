@@ -4,7 +4,7 @@ import os
 import random
 import re
 
-from cartwheel.llm.pages import extract_pages, page_texts, shared_lines
+from cartwheel.llm.pages import extract_pages, page_lines, page_texts, shared_lines
 from tests.conftest import data_root
 
 
@@ -42,3 +42,10 @@ def test_shared_lines_are_a_longest_common_subsequence():
         inside = lambda part: all(x in rest for rest in [iter(other)] for x in part)
         longest = max(n for n in range(len(one) + 1) if any(inside(c) for c in itertools.combinations(one, n)))
         assert len(got) == longest and inside([one[i] for i in sorted(got)])
+
+
+def test_names_made_from_titles_do_not_drop_content():
+    said = lambda html: [text for _, text in page_lines(html)]
+    inside = '<h2 id="related-work">Work</h2><section id="search-algorithms">Trees</section><div class="share-prices">Up</div>'
+    assert said(f'<article>{inside}<p class="big ad">Buy</p><div role="search">Find</div></article>') == ["Work", "Trees", "Up"]
+    assert said('<h2 id="share-prices">Prices</h2><section id="search-trees">Trees</section><div id="footer-links">Us</div>') == ["Prices", "Trees"]
