@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -37,6 +37,13 @@ BLOCKS = {
     "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Tags that leave an open head open.
+IN_HEAD = {"html", "head", "meta", "link", "base"}
+# Elements whose end tag may be left out, with those that end them by starting.
+ROWS = {"tr", "tbody", "thead", "tfoot"}
+CELLS = {"td", "th", *ROWS}
+UNCLOSED = {"li": {"li", *CELLS}, "dt": {"dt", "dd", *CELLS}, "dd": {"dt", "dd", *CELLS}, "tr": ROWS, "td": CELLS, "th": CELLS}
+HOLDERS = {"ul", "ol", "menu", "dl", "table"}
 # Words of class, id and role names that mark what stands beside the article.
 BESIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -64,11 +71,33 @@ def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _ends_unclosed(element: str, tag: str, closing: bool, inside: Counter) -> bool:
+    """Whether a tag ends an open element of ``UNCLOSED``: its end tag, its next sibling or its parent's end tag.
+
+    ``inside`` counts the other elements open in it, and is kept up to date.
+    """
+    nested = any(inside[x] for x in HOLDERS)
+    if tag in UNCLOSED:
+        return not nested and (tag == element or tag in UNCLOSED[element])
+    if not closing:
+        if not nested and tag in UNCLOSED[element]:
+            return True
+        inside[tag] += tag not in EMPTY
+        return False
+    if inside[tag]:
+        inside[tag] -= 1
+        return False
+    if element in ("tr", "td", "th"):
+        return tag == "table" or tag in ROWS and not nested
+    return tag in HOLDERS or tag in BLOCKS and tag != "p"
+
+
 def page_lines(html: str) -> list[tuple[str, str]]:
     """(place, text) of each block that is not beside the article; the place is in a marked article or outside."""
     lines: list[tuple[str, str]] = []
     block: list[str] = []
     beside, depth, articles, at = "", 0, 0, 0
+    inside: Counter = Counter()
 
     def close() -> None:
         text = " ".join(unescape("".join(block)).split())
@@ -77,6 +106,8 @@ def page_lines(html: str) -> list[tuple[str, str]]:
         block.clear()
 
     while found := TAG.search(html, at):
+        if beside == "head" and html[at : found.start()].strip():
+            beside = ""  # text starts the body
         if not beside:
             block.append(html[at : found.start()])
         at = found.end()
@@ -88,7 +119,13 @@ def page_lines(html: str) -> list[tuple[str, str]]:
                 end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
-        if beside:
+        if beside in UNCLOSED:
+            if not _ends_unclosed(beside, tag, bool(found[1]), inside):
+                continue
+            beside = ""
+        elif beside == "head" and tag not in IN_HEAD:
+            beside = ""
+        elif beside:
             if tag == beside:
                 depth += -1 if found[1] else tag not in EMPTY
             if depth == 0 or (beside == "p" and tag in BLOCKS):
@@ -102,9 +139,10 @@ def page_lines(html: str) -> list[tuple[str, str]]:
         if not found[1] and tag not in EMPTY and _stands_beside(tag, found[3], articles > 0):
             close()
             beside, depth = tag, 1
+            inside.clear()
         elif tag in ARTICLE:
             articles = max(0, articles + (-1 if found[1] else 1))
-    if not beside:
+    if not beside or beside == "head":
         block.append(html[at:])
     close()
     return lines

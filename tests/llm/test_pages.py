@@ -49,3 +49,19 @@ def test_names_made_from_titles_do_not_drop_content():
     inside = '<h2 id="related-work">Work</h2><section id="search-algorithms">Trees</section><div class="share-prices">Up</div>'
     assert said(f'<article>{inside}<p class="big ad">Buy</p><div role="search">Find</div></article>') == ["Work", "Trees", "Up"]
     assert said('<h2 id="share-prices">Prices</h2><section id="search-trees">Trees</section><div id="footer-links">Us</div>') == ["Prices", "Trees"]
+
+
+def test_skipped_elements_end_without_their_end_tag():
+    said = lambda html: [text for _, text in page_lines(html)]
+    head = "<html><head><meta charset=utf-8><title>No</title>"
+    for body in ("<body><p>Yes", "<p>Yes", "Yes", "Yes<p>", "</head><body>Yes"):
+        assert said(head + body) == ["Yes"]
+    assert said("<ul><li class=menu>No<ul><li>No<li>No</ul>No<li>Yes</ul>") == ["Yes"]
+    assert said("<ul><li class=menu>No</ul><article>Yes</article>") == ["Yes"]
+    for one, other in (("dt", "dd"), ("dd", "dt")):
+        assert said(f"<dl><{one} class=menu>No<{other}>Yes</dl>") == said(f"<dl><{one} class=menu>No</dl>Yes") == ["Yes"]
+    for cell in ("td", "th"):
+        inner = f"<table><tr><{cell} class=menu>No<table><tr><td>No</table>No"
+        assert said(f"{inner}<td>Yes</table>") == said(f"{inner}<tr><td>Yes</table>") == said(f"{inner}</table>Yes") == ["Yes"]
+        assert said(f"{inner}</tr><tr><td>Yes</table>") == ["Yes"]
+    assert said("<table><tr class=menu><td>No<td>No<tr><td>Yes</table>") == said("<table><tr class=menu><td>No</td></table>Yes") == ["Yes"]
