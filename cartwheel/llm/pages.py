@@ -1,9 +1,10 @@
 """Main text of web pages by nearest-URL page differencing.
 
 Each page becomes lines of text, one per block. Pages are ordered by URL path
-within their host, and every page is paired with its neighbours there: lines
-are aligned by longest common subsequence, and what both pages share outside
-an article element is the site's template and is deleted. Markup settles what
+within their host, and every page is paired with the nearest pages there that
+are no near copies of it: lines are aligned by longest common subsequence, and
+what both pages share outside an article element is the site's template and is
+deleted. Near copies would share the article too. Markup settles what
 one pair cannot show: lines inside navigation, headers, footers, forms,
 adverts, notices and comments never count, and where a page marks its article,
 the text outside it goes too. Text inside a marked article is kept even if
@@ -12,11 +13,13 @@ another page repeats it, since articles are copied between pages.
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +57,10 @@ BESIDE_NAMES = {
 # Their ids are often made from a title, such as "related-work".
 TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 IN_ARTICLE, OUTSIDE = "a", "o"
+# Pages that share at least this part of their characters are near copies.
+COPIED = 0.8
+# Bytes of pages kept in memory while they wait for the next page that differs; more go to a temporary file.
+WAITING_BYTES = 16 << 20
 
 
 def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -177,33 +184,74 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
-    """The page's lines without those outside a marked article or shared with a neighbour."""
-    marked = any(place == IN_ARTICLE for place, _ in lines)
-    outside = [text for place, text in lines if place == OUTSIDE]
+def near_copies(one: list[str], other: list[str]) -> bool:
+    """Whether two pages share so much that it is more than a template."""
+    if one == other:
+        return True
+    shared = sum(len(one[i]) for i in shared_lines(one, other))
+    return 2 * shared >= COPIED * (sum(map(len, one)) + sum(map(len, other)))
+
+
+def outside_lines(lines: list[tuple[str, str]]) -> list[str]:
+    return [text for place, text in lines if place == OUTSIDE]
+
+
+def is_marked(lines: list[tuple[str, str]]) -> bool:
+    return any(place == IN_ARTICLE for place, _ in lines)
+
+
+def main_text(lines: list[tuple[str, str]], neighbours: list[list[str]]) -> str:
+    """The lines of the marked article, or else those not shared with a neighbour's lines outside its article."""
+    if is_marked(lines):
+        return "\n".join(text for place, text in lines if place == IN_ARTICLE)
+    outside = outside_lines(lines)
     template: set[int] = set()
     for other in neighbours:
-        said = [text for place, text in other if place == OUTSIDE]
-        if said != outside:  # a page equal to its neighbour shows no template
-            template |= shared_lines(outside, said)
-    kept, number = [], 0
-    for place, text in lines:
-        if place == IN_ARTICLE:
-            kept.append(text)
-        else:
-            if not marked and number not in template:
-                kept.append(text)
-            number += 1
-    return "\n".join(kept)
+        if not near_copies(outside, other):
+            template |= shared_lines(outside, other)
+    return "\n".join(text for number, text in enumerate(outside) if number not in template)
+
+
+def separate_texts(pages: Iterator[tuple]) -> Iterator[tuple]:
+    """(page, url, text) of ordered (page, url, host, lines).
+
+    Near copies next to each other form a run. All its pages are compared with
+    the last page before it and the first page after it on their host.
+    """
+    host, before, last, waiting = None, [], None, 0
+    with SpooledTemporaryFile(WAITING_BYTES) as run:
+
+        def finish(after: list[list[str]]) -> Iterator[tuple]:
+            run.seek(0)
+            for _ in range(waiting):
+                page, url, lines = pickle.load(run)
+                yield page, url, main_text(lines, before + after)
+            run.seek(0)
+            run.truncate()
+
+        for page, url, its_host, lines in pages:
+            outside, marked = outside_lines(lines), is_marked(lines)
+            same_host = last is not None and its_host == host
+            # What a marked page has outside its article is template, so it always tells its neighbours.
+            if not (same_host and waiting and not marked and near_copies(outside, last)):
+                yield from finish([outside] if same_host else [])
+                before, waiting = [last] if same_host else [], 0
+            if marked:
+                yield page, url, main_text(lines, [])
+            else:
+                pickle.dump((page, url, lines), run)
+                waiting += 1
+            host, last = its_host, outside
+        yield from finish([])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page.
 
     Pages are range-partitioned by host, path and id, so a large host spreads
-    over many tasks, and each is compared with the pages before and after it
-    in its partition. A page without a neighbour on its host is judged by its
-    markup alone. Null html gives the empty text; a null url is a host of its own.
+    over many tasks, and each is compared with the nearest pages before and
+    after it in its partition that are no near copies. A page without such a
+    neighbour on its host is judged by its markup alone. Null html gives the empty text; a null url is a host of its own.
     """
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 0)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
@@ -219,23 +267,19 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[tuple] = []
         size = 0
-        before, now = None, None
-        stream = rows(batches)
-        while True:
-            after = next(stream, None)
-            if now:
-                near = [x[3] for x in (before, after) if x and x[2] == now[2]]
-                text = main_text(now[3], near)
-                done.append((now[0], now[1], text, len(text)))
-                size += len(text)
-            if done and (after is None or size > 4 << 20):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*done), (pa.int64(), pa.string(), pa.string(), pa.int64()))],
-                    ["page_id", "url", "text", "n_chars"])
+
+        def batch() -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*done), kinds)], ["page_id", "url", "text", "n_chars"])
+
+        for page, url, text in separate_texts(rows(batches)):
+            done.append((page, url, text, len(text)))
+            size += len(text)
+            if size > 4 << 20:
+                yield batch()
                 done, size = [], 0
-            if after is None:
-                return
-            before, now = now, after
+        if done:
+            yield batch()
 
     return ordered.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 

@@ -65,3 +65,17 @@ def test_skipped_elements_end_without_their_end_tag():
         assert said(f"{inner}<td>Yes</table>") == said(f"{inner}<tr><td>Yes</table>") == said(f"{inner}</table>Yes") == ["Yes"]
         assert said(f"{inner}</tr><tr><td>Yes</table>") == ["Yes"]
     assert said("<table><tr class=menu><td>No<td>No<tr><td>Yes</table>") == said("<table><tr class=menu><td>No</td></table>Yes") == ["Yes"]
+
+
+def test_copies_next_to_each_other_keep_their_article(spark):
+    page = "<div>Site name</div><p>{}</p><p>Seen {} times</p><div>All rights</div>"
+    story = lambda n: f"Story {n} " + f"says {n} " * 30
+    # Two schemes, two crawls and exact copies of each story.
+    rows = [(10 * n + i, f"{scheme}://a.example/x/{n}", page.format(story(n), seen))
+            for n in range(3) for i, (scheme, seen) in enumerate([("http", 1), ("https", 2), ("http", 3), ("http", 3)])]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in extract_pages(frame).collect()}
+    assert len(got) == len(rows)
+    for n in range(3):
+        for i in range(4):
+            assert got[10 * n + i].startswith(story(n).strip()) and "Site name" not in got[10 * n + i] and "All rights" not in got[10 * n + i]
