@@ -13,11 +13,11 @@ from cartwheel.session import cut_lineage
 PARTITION_BITS = 33
 
 
-def matched(rows: DataFrame, more: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on equal keys, where null equals null; each key comes once."""
+def matched(rows: DataFrame, more: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, where null equals null; the keys come from ``rows``."""
     more = more.withColumnsRenamed({key: f"_other_{key}" for key in keys})
     equal = reduce(lambda both, key: both & F.col(key).eqNullSafe(F.col(f"_other_{key}")), keys, F.lit(True))
-    return rows.join(more, equal).drop(*(f"_other_{key}" for key in keys))
+    return rows.join(more, equal, how).drop(*(f"_other_{key}" for key in keys))
 
 
 def with_places(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
