@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import is_type
 from cartwheel.plans.gold import refresh_star
-from cartwheel.plans.silver import clean_frame
+from cartwheel.plans.silver import stored_clean
 from cartwheel.schema import PURCHASE
-from cartwheel.session import prepare
 from cartwheel.sources.lake import Lakehouse
 
 CHECK_TYPE = "decimal(38,2)"
@@ -54,8 +53,6 @@ def star_invariants(lake: Lakehouse, clean: DataFrame) -> DataFrame:
 
 def gold_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema, then check it against the clean table."""
-    prepare(spark)
-    lake = Lakehouse.scratch(spark, "invariants")
-    clean = lake.overwrite(clean_frame(spark, data_dir), "silver_events")
+    lake, clean = Lakehouse.lasting(spark, data_dir), stored_clean(spark, data_dir)
     refresh_star(lake, clean)
     return star_invariants(lake, clean)

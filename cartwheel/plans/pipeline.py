@@ -25,7 +25,7 @@ def full_refresh(spark: SparkSession, topic_stream: Callable[[], DataFrame], roo
     bronze_dir, rejects_dir, silver_dir = f"{root}/bronze", f"{root}/bronze_rejects", f"{root}/silver"
     bronze.ingest_topic(topic_stream(), bronze_dir, rejects_dir, f"{root}/checkpoints/topic")
     raw = spark.read.schema(RAW_SCHEMA).parquet(bronze_dir)
-    snapshot = lists.advance(spark, raw, f"{root}/lists", 0)
+    snapshot = lists.follow(silver.raw_stream(spark, bronze_dir), f"{root}/lists", f"{root}/checkpoints/lists")
     silver.refresh_silver(spark, bronze_dir, silver_dir, f"{root}/checkpoints/silver", snapshot)
     clean = silver.read_silver(spark, silver_dir).select(*CLEAN_COLUMNS)
     lake = Lakehouse(spark, f"{root}/gold")

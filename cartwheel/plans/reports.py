@@ -1,8 +1,8 @@
 """Report and measure jobs over the clean table and the star schema.
 
-Each job rebuilds the clean events lazily from the raw table it is given and
-returns a lazy DataFrame; Catalyst prunes the raw scan to the columns the
-report needs.
+Each job reads the stored clean table, which is rebuilt when the raw table's
+files have changed, and returns a lazy DataFrame; Catalyst prunes the scan to the
+columns the report needs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import approx, audit, behaviour, history, marts, measures
-from cartwheel.plans.silver import clean_frame, stored_clean
+from cartwheel.plans.silver import stored_clean
 from cartwheel.session import cut_lineage, prepare
 from cartwheel.sources.tables import arrivals, raw_events
 
@@ -21,12 +21,12 @@ from cartwheel.sources.tables import arrivals, raw_events
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average order value per brand: summed GMV over summed orders of the daily fact."""
-    return measures.average_order_value(marts.fact_daily_performance(clean_frame(spark, data_dir)))
+    return measures.average_order_value(marts.fact_daily_performance(stored_clean(spark, data_dir)))
 
 
 def sales_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV, orders and AOV by main category > brand > month with subtotals and grand total."""
-    return measures.sales_drilldown(marts.fact_daily_performance(clean_frame(spark, data_dir)))
+    return measures.sales_drilldown(marts.fact_daily_performance(stored_clean(spark, data_dir)))
 
 
 def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,52 +52,52 @@ def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, buyers and sessions per day."""
-    return behaviour.daily_active_users(clean_frame(spark, data_dir))
+    return behaviour.daily_active_users(stored_clean(spark, data_dir))
 
 
 def product_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts, purchases, buyers, revenue and view-to-purchase rate per product."""
-    return behaviour.product_conversion_rates(clean_frame(spark, data_dir))
+    return behaviour.product_conversion_rates(stored_clean(spark, data_dir))
 
 
 def cart_abandonment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cart sessions that never purchased, and their cart value."""
-    return behaviour.cart_abandonment_daily(clean_frame(spark, data_dir))
+    return behaviour.cart_abandonment_daily(stored_clean(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per shopping session."""
-    return behaviour.session_summary(clean_frame(spark, data_dir))
+    return behaviour.session_summary(stored_clean(spark, data_dir))
 
 
 def order_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per 5-unit value bucket with cumulative shares."""
-    return behaviour.order_value_histogram(clean_frame(spark, data_dir))
+    return behaviour.order_value_histogram(stored_clean(spark, data_dir))
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and users by weekday, hour and event type."""
-    return behaviour.hourly_traffic_profile(clean_frame(spark, data_dir))
+    return behaviour.hourly_traffic_profile(stored_clean(spark, data_dir))
 
 
 def daily_gmv_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily GMV with month-to-date and trailing seven-day totals."""
-    return behaviour.daily_gmv_running_total(clean_frame(spark, data_dir))
+    return behaviour.daily_gmv_running_total(stored_clean(spark, data_dir))
 
 
 def brand_rank_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands ranked by purchase value within each main category."""
-    return behaviour.brand_rank_by_category(clean_frame(spark, data_dir))
+    return behaviour.brand_rank_by_category(stored_clean(spark, data_dir))
 
 
 def top_products_by_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products by value per main category, ties at the cut included."""
-    return behaviour.top_products_by_gmv(clean_frame(spark, data_dir))
+    return behaviour.top_products_by_gmv(stored_clean(spark, data_dir))
 
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-level category tree with products, events and purchase value per node."""
-    return behaviour.category_tree(clean_frame(spark, data_dir))
+    return behaviour.category_tree(stored_clean(spark, data_dir))
 
 
 def user_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     printing and the returned frame both read it, sorted by month, NULL first.
     """
     raw = raw_events(spark, data_dir)
-    stored = cut_lineage(audit.monthly_reconciliation(raw, clean_frame(spark, data_dir)))
+    stored = cut_lineage(audit.monthly_reconciliation(raw, stored_clean(spark, data_dir)))
     report = stored.orderBy(F.col("month_year").asc_nulls_first())
     print_report(report)
     return report
@@ -190,12 +190,12 @@ def print_report(report: DataFrame) -> None:
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily distinct users, buyers and sessions (within 5%, exact when small)."""
-    return approx.approx_daily_active_users(clean_frame(spark, data_dir))
+    return approx.approx_daily_active_users(stored_clean(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price median, p90 and p99 per main category."""
-    return approx.approx_price_quantiles(clean_frame(spark, data_dir))
+    return approx.approx_price_quantiles(stored_clean(spark, data_dir))
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import abuse, cleaning
-from cartwheel.session import cut_lineage, prepare
+from cartwheel.session import prepare
 from cartwheel.sources.lake import Lakehouse
-from cartwheel.sources.tables import raw_events
+from cartwheel.sources.tables import files_mark, raw_events
 
 
 def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,15 +16,26 @@ def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(raw_events(spark, data_dir))
 
 
+CLEAN_TABLE = "silver_events"
+
+
+def rebuild_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored clean table from all raw events."""
+    frame = clean_frame(spark, data_dir)
+    return Lakehouse.lasting(spark, data_dir).overwrite(frame, CLEAN_TABLE, files_mark(spark, data_dir))
+
+
 def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows written once as a Parquet table in the shared folder and read back.
+    """The stored clean table, rebuilt first if it is missing or the raw table's files have changed since.
 
-    Jobs that pass over the clean rows more than once read this instead of
-    the lazy frame: otherwise every pass (each pruned to different columns, so
-    Spark cannot reuse one for another) would rerun the scan, the abuse lists,
-    the anti joins and the dedup.
+    Gold tables and reports read this, each only the columns it needs, so the
+    raw rows are cleaned once and not again by every job.
     """
-    return cut_lineage(clean_frame(spark, data_dir))
+    prepare(spark)
+    lake = Lakehouse.lasting(spark, data_dir)
+    if lake.exists(CLEAN_TABLE) and f"/{files_mark(spark, data_dir)}-" in lake.location(CLEAN_TABLE):
+        return lake.read(CLEAN_TABLE)
+    return rebuild_clean(spark, data_dir)
 
 
 def bot_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +59,11 @@ def abuse_filtered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the clean event table from all raw events and replace the stored table."""
-    lake = Lakehouse.scratch(spark, "silver")
-    return lake.overwrite(clean_frame(spark, data_dir), "silver_events")
+    return rebuild_clean(spark, data_dir)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows kept out of the clean table, with the first rule they failed, written for audit."""
     prepare(spark)
-    lake = Lakehouse.scratch(spark, "quarantine")
+    lake = Lakehouse.lasting(spark, data_dir)
     return lake.overwrite(cleaning.quarantine(raw_events(spark, data_dir)), "silver_quarantine")

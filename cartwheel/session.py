@@ -46,3 +46,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{shared_root(spark)}/cartwheel/lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has ended: Spark marks them with a _SUCCESS file at the very end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    marks = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(mark.getPath().getParent().toString() for mark in marks or [])
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """``folder``, created if it is missing, so that a stream can wait for its first files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder

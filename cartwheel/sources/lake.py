@@ -10,12 +10,13 @@ table see either the old version or the new one, never a mix.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.session import new_run_folder
+from cartwheel.session import new_run_folder, shared_root
 
 
 class Lakehouse:
@@ -27,6 +28,17 @@ class Lakehouse:
         self.database = database or f"cartwheel_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, data_dir: str) -> "Lakehouse":
+        """The one lakehouse that belongs to an input folder, the same in every job and session.
+
+        Each table so exists once, under one name, and every job replaces or
+        extends what earlier jobs left.
+        """
+        name = sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        root = f"{shared_root(spark)}/cartwheel/lake-{name}"
+        return cls(spark, root, f"cartwheel_{sha256(root.encode()).hexdigest()[:12]}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Lakehouse":
         """A new, empty lakehouse in a fresh folder under the shared checkpoint root."""
@@ -41,9 +53,12 @@ class Lakehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` whole with ``df`` and return the table as readers now see it."""
-        version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
+    def overwrite(self, df: DataFrame, name: str, label: str = "v") -> DataFrame:
+        """Replace table ``name`` whole with ``df`` and return the table as readers now see it.
+
+        ``label`` starts the name of the new version's folder, where ``location`` shows it.
+        """
+        version = f"{self.path(name)}/_versions/{label}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
         return self.register(name, version, df.schema)
 
@@ -53,10 +68,11 @@ class Lakehouse:
         With ``schema`` the table is declared with it, so Spark does not open
         the new files' footers to infer one.
         """
-        if self.exists(name):
+        if self.exists(name) and (schema is None or _ddl(self.read(name).schema) == _ddl(schema)):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
         else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             columns = "" if schema is None else f"({_ddl(schema)}) "
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns}USING parquet LOCATION '{location}'")
         return self.read(name)

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from cartwheel.schema import RAW_FIELDS
 
-_EVENTS = T.ArrayType(T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_FIELDS]))
+_EVENT = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_FIELDS])
 # Everything up to the next number outside a string, and that number.
 _NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_NESTED = r'\A[\x20\t\r\n]*+\{[^\[{]*+[\[{]'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -30,23 +31,28 @@ def encode_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(value: Column) -> Column:
-    """The value as the elements of a JSON array, so that text after a first object is seen; null if not JSON."""
-    return F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _EVENTS, _STRICT)
-
-
 def is_accepted(value: Column) -> Column:
-    """True when the value is UTF-8 text of exactly one JSON object."""
-    parsed = _decoded(value)
-    return value.isNotNull() & F.is_valid_utf8(value.cast("string")) & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
+    """True when the value is UTF-8 text of exactly one JSON object.
+
+    The JSON reader stops after the first value it finds. So the text is read as
+    the first of two elements of an array; the second is its digest, which
+    the text cannot hold itself, and is found only if the text ends where its value does.
+    """
+    text = value.cast("string")
+    mark = F.md5(value)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark)
+    return value.isNotNull() & F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.coalesce(whole, F.lit(False))
 
 
 def decode_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """The nine raw fields of every accepted message, values unchanged."""
-    accepted = messages.filter(is_accepted(F.col(value)))
-    # As strings, numbers are not rewritten: 12.50 stays 12.50.
-    quoted = F.regexp_replace(F.col(value).cast("string"), _NUMBER, '$1"$2"')
-    return accepted.select(F.get(_decoded(quoted), F.lit(0)).alias("_m")).select(*[F.col(f"_m.{c}").alias(c) for c in RAW_FIELDS])
+    text = F.col(value).cast("string")
+    # As strings, numbers are not rewritten: 12.50 stays 12.50. Within a list or an object they stay numbers.
+    plain = F.from_json(F.regexp_replace(text, _NUMBER, '$1"$2"'), _EVENT, _STRICT)
+    nested = F.from_json(F.when(text.rlike(_NESTED), text), _EVENT, _STRICT)
+    both = messages.filter(is_accepted(F.col(value))).select(plain.alias("_m"), nested.alias("_n"))
+    return both.select(*[F.when(F.col(f"_n.{c}").rlike(r"\A[\[{]"), F.col(f"_n.{c}")).otherwise(F.col(f"_m.{c}")).alias(c) for c in RAW_FIELDS])
 
 
 def message_rejects(messages: DataFrame, value: str = "msg_value") -> DataFrame:

@@ -8,6 +8,7 @@ checked by name and type at planning time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.schema import RAW_FIELDS, RAW_SCHEMA
@@ -33,6 +34,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(_path(folder, name))
 
 
+def files_mark(spark: SparkSession, folder: str, name: str = "shop_events") -> str:
+    """A short text that changes with the names, sizes or times of a table's files; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_path(folder, name))
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"files{state[0]}-{(state[1] or 0) & (1 << 64) - 1:016x}"
+
+
 def raw_events(spark: SparkSession, folder: str, name: str = "shop_events") -> DataFrame:
     """The raw event table: nine nullable strings."""
     return read_table(spark, folder, name, RAW_SCHEMA).select(*RAW_FIELDS)

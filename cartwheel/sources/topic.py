@@ -8,6 +8,8 @@ archived topic batches are interchangeable inputs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,3 +91,15 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
 def publish_to_kafka(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC, batch_bytes: int = 500 * 1024) -> None:
     """Publish msg_key/msg_value rows to Kafka in producer batches of at most ``batch_bytes``."""
     to_kafka_rows(messages).write.format("kafka").options(**kafka_sink_options(brokers, topic, batch_bytes)).save()
+
+
+@dataclass(frozen=True)
+class KafkaSink:
+    """Publishes the message batches of a stream to a Kafka topic; a repeated batch is delivered again."""
+
+    brokers: str
+    topic: str = DEFAULT_TOPIC
+    batch_bytes: int = 500 * 1024
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        publish_to_kafka(messages, self.brokers, self.topic, self.batch_bytes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +52,22 @@ def publish_to_folder(
         F.current_timestamp().alias("publish_time"),
     )
     out.write.mode(mode).parquet(folder)
+
+
+@dataclass(frozen=True)
+class FolderSink:
+    """Publishes the message batches of a stream to a topic folder, each into a folder of its own.
+
+    A repeated batch replaces what it wrote before, so each message is delivered once.
+    """
+
+    folder: str
+    topic: str = DEFAULT_TOPIC
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        first = 0
+        # Offsets go on after the last batch that had messages; older ones are not read.
+        for earlier in reversed(range(batch_id)):
+            if first := next_offset(messages.sparkSession, f"{self.folder}/batch={earlier}"):
+                break
+        publish_to_folder(messages, f"{self.folder}/batch={batch_id}", self.topic, mode="overwrite", first_offset=first)

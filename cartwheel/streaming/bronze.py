@@ -44,19 +44,20 @@ def land_topic(
 ) -> None:
     """Drain a topic stream into JSON-lines landing files of at most ``max_lines`` lines.
 
-    Each accepted message value is written as one line, its values unchanged. The file
-    sink names files uniquely, writes none for an empty batch, and records a
-    batch's files as committed only after they have all landed; progress on
-    the topic is committed after that, so a stop before it lands them again.
+    Each accepted message value is written as one line, its values unchanged, into
+    the folder of its topic. Files of such folders are opened for their first line,
+    so none is ever empty. The file sink names files uniquely and records a batch's
+    files as committed only after they have all landed; progress on the topic is
+    committed after that, so a stop before it lands them again.
     """
     # Line breaks in a JSON text are white space between its parts, never part of a value.
     text = F.translate(F.col("msg_value").cast("string"), "\r\n", "  ").alias("value")
-    accepted = messages.filter(is_accepted(F.col("msg_value"))).select(text)
+    accepted = messages.filter(is_accepted(F.col("msg_value"))).select(text, "topic")
     rejects = message_rejects(messages)
     run_all(
         [
             (
-                accepted.writeStream.format("text")
+                accepted.writeStream.format("text").partitionBy("topic")
                 .option("maxRecordsPerFile", max_lines)
                 .option("checkpointLocation", f"{checkpoint_dir}/landing"),
                 inbox_dir,

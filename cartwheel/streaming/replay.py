@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources import csv_files
 from cartwheel.sources.messages import encode_events
-from cartwheel.sources.topic_folder import next_offset, publish_to_folder
 from cartwheel.streaming.runner import run_until_caught_up
 
 
 def replay_csv(
     spark: SparkSession,
     csv_dir: str,
-    topic_dir: str,
+    publish: Callable[[DataFrame, int], None],
     rejects_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
@@ -23,8 +24,8 @@ def replay_csv(
 
     The file stream's checkpoint records which files are done, so a rerun
     resumes after the last published file. Bad lines go to the rejects folder
-    and do not stop the file. Each micro-batch publishes into its own folder,
-    replaced whole on retry, so a replay never publishes a file twice.
+    and do not stop the file. ``publish`` takes each micro-batch's messages and its
+    number: a ``KafkaSink`` or a ``FolderSink``, or any function like them.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
@@ -39,10 +40,7 @@ def replay_csv(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = csv_files.data_lines(csv_files.number_lines(batch)).persist()
         try:
-            target = f"{topic_dir}/batch={batch_id}"
-            events = encode_events(csv_files.events_from_lines(numbered))
-            # A retried batch may number on from its first try; its messages are replaced whole.
-            publish_to_folder(events, target, mode="overwrite", first_offset=next_offset(spark, topic_dir))
+            publish(encode_events(csv_files.events_from_lines(numbered)), batch_id)
             csv_files.rejects_from_lines(numbered).write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
         finally:
             numbered.unpersist()
