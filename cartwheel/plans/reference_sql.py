@@ -601,3 +601,57 @@ _NINE = "event_time, event_type, product_id, category_id, category_code, brand,
 COMPACTED_RAW_SQL = f"SELECT {_NINE} FROM shop_events UNION ALL SELECT {_NINE} FROM bronze_arrivals"
 
 REFERENCE_SQL["bronze_compaction"] = COMPACTED_RAW_SQL
+
+
+# Every two products that share an order, by joining the orders' products with themselves.
+BOUGHT_TOGETHER_SQL = _with_clean() + """, items AS (
+  SELECT DISTINCT user_session AS o, product_id AS p FROM clean WHERE event_type = 'purchase' AND user_session IS NOT NULL),
+sold AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+pairs AS (SELECT a.p AS a, b.p AS b, count(*) AS n FROM items a JOIN items b ON a.o = b.o AND a.p < b.p GROUP BY ALL)
+SELECT a AS product_a, b AS product_b, pairs.n AS orders_together, x.n AS orders_a, y.n AS orders_b,
+  pairs.n / x.n AS confidence_ab, pairs.n / y.n AS confidence_ba,
+  pairs.n * (SELECT count(DISTINCT o) FROM items)::DOUBLE / (x.n * y.n) AS lift
+FROM pairs JOIN sold x ON x.p = a JOIN sold y ON y.p = b"""
+
+# Each cart with all later purchases and removals of its product by its user; the first one counts.
+CART_OUTCOMES_SQL = _with_clean() + """, carts AS (SELECT row_number() OVER () AS id, * FROM clean WHERE event_type = 'cart'),
+later AS (
+  SELECT c.id, e.event_time AS t, e.event_type AS kind,
+    row_number() OVER (PARTITION BY c.id ORDER BY e.event_time, e.event_type) AS n
+  FROM carts c JOIN clean e ON e.user_id = c.user_id AND e.product_id = c.product_id AND e.event_time >= c.event_time
+  WHERE e.event_type IN ('purchase', 'remove_from_cart')),
+ended AS (
+  SELECT c.*, l.t, l.kind, EXISTS (
+    SELECT 1 FROM clean p WHERE p.event_type = 'purchase' AND p.user_id = c.user_id AND p.product_id = c.product_id
+      AND p.event_time = l.t AND p.user_session = c.user_session) AS here
+  FROM carts c LEFT JOIN later l ON l.id = c.id AND l.n = 1)
+SELECT main_category, count(*) AS carts, count(*) FILTER (WHERE kind = 'purchase' AND here) AS bought_in_session,
+  count(*) FILTER (WHERE kind = 'purchase' AND NOT here) AS bought_elsewhere,
+  count(*) FILTER (WHERE kind = 'remove_from_cart') AS removed, count(*) FILTER (WHERE kind IS NULL) AS left_open,
+  coalesce(sum(price) FILTER (WHERE kind IS NULL), 0) AS left_value,
+  avg(date_diff('second', event_time, t) / 3600) FILTER (WHERE kind = 'purchase') AS avg_hours_to_purchase
+FROM ended GROUP BY main_category"""
+
+# The run-by-run clean table against the clean rows of all raw rows together.
+_KEYS = "event_time, event_type, product_id, category_id, brand, price, user_id, user_session"
+CLEAN_CORRECTION_SQL = (
+    INCREMENTAL_CLEAN_CTE.rstrip() + ",\n" + CLEAN_CTE.replace("shop_events", "loads") + f"""
+SELECT 'remove' AS action, CASE WHEN user_id IN (SELECT user_id FROM bots) THEN 'bot_user' ELSE 'spam_session' END AS reason, *
+FROM (SELECT {_KEYS} FROM clean_runs EXCEPT SELECT {_KEYS} FROM clean)
+UNION ALL
+SELECT 'add', NULL, * FROM (SELECT {_KEYS} FROM clean EXCEPT SELECT {_KEYS} FROM clean_runs)"""
+)
+
+COMPACTED_STREAM_SQL = (
+    f"SELECT {_NINE}, false AS after_compaction FROM shop_events "
+    f"UNION ALL SELECT {_NINE}, run_no > 3 FROM bronze_arrivals"
+)
+
+REFERENCE_SQL.update(
+    {
+        "products_bought_together": BOUGHT_TOGETHER_SQL,
+        "cart_item_outcomes": CART_OUTCOMES_SQL,
+        "clean_table_correction": CLEAN_CORRECTION_SQL,
+        "bronze_compaction_stream_reader": COMPACTED_STREAM_SQL,
+    }
+)

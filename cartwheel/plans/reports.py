@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import approx, audit, behaviour, history, marts, measures
+from cartwheel.operators import approx, audit, baskets, behaviour, history, marts, measures
 from cartwheel.plans.silver import stored_clean
 from cartwheel.session import cut_lineage, prepare
 from cartwheel.sources.tables import arrivals, raw_events
@@ -106,6 +106,24 @@ def user_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.user_purchase_cohorts(clean, marts.dim_user(clean))
 
 
+# Baskets.
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two products bought in one order, with confidence and lift."""
+    return baskets.products_bought_together(stored_clean(spark, data_dir))
+
+
+def cart_item_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per main category, how many carted products were bought, removed or left open, across sessions."""
+    return baskets.cart_item_outcomes(stored_clean(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each shopper, learned from views and carts."""
+    return baskets.product_recommendations(stored_clean(spark, data_dir))
+
+
 # Histories.
 
 

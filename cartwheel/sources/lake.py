@@ -77,36 +77,10 @@ class Lakehouse:
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns}USING parquet LOCATION '{location}'")
         return self.read(name)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add rows to table ``name`` where its readers look now, also after a compaction moved it."""
-        location = self.location(name)
-        df.select(*self.read(name).columns).write.mode("append").parquet(location)
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return self.read(name)
-
     def location(self, name: str) -> str:
         detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
         return detail.filter(F.col("col_name") == "Location").select("data_type").first()[0]
 
-    def compact(self, name: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-        """Rewrite table ``name`` into files of about ``target_file_bytes`` and switch readers atomically.
-
-        The byte total comes from a listing of the files, the
-        number of output files is total / target rounded down (so files are not
-        smaller than the target, one file when the table is smaller), and
-        ``coalesce`` merges scan partitions into that many without a shuffle. The rows are unchanged;
-        the new files go to a new version folder, so a stream reading the old
-        folder never sees them as new input. Later loads go through ``append``,
-        and not while the table is being compacted.
-        """
-        current = self.read(name)
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.location(name))
-        total = files.agg(F.sum("length")).first()[0] or 0
-        n_files = max(1, int(total) // target_file_bytes)
-        version = f"{self.path(name)}/_versions/{uuid.uuid4().hex}"
-        current.coalesce(n_files).write.mode("errorifexists").parquet(version)
-        return self.register(name, version, current.schema)
-
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
