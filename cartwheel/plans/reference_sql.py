@@ -115,14 +115,14 @@ _FUNNEL = """funnel AS (
 
 FACT_FUNNEL_SQL = _with_clean(_FUNNEL) + "SELECT * FROM funnel"
 
-_SEGMENT = """CASE WHEN recency <= 30 AND frequency >= 3 AND monetary > 50 THEN 'VIP'
+SEGMENT_SQL = """CASE WHEN recency <= 30 AND frequency >= 3 AND monetary > 50 THEN 'VIP'
             WHEN recency <= 30 AND frequency = 1 THEN 'Newbie'
             WHEN recency > 60 THEN 'Churning' ELSE 'Regular' END"""
 
 _RFM = (
     """rfm AS (
   SELECT user_id, recency, frequency, monetary, calc_date, """
-    + _SEGMENT
+    + SEGMENT_SQL
     + """ AS Customer_Segment
   FROM (
     SELECT user_id, date_diff('day', max(CAST(event_time AS DATE)), (SELECT max(CAST(event_time AS DATE)) FROM clean))::INT AS recency,
@@ -313,7 +313,7 @@ _SNAPSHOTS = (
                                   INTERVAL 1 MONTH)) AS m FROM clean)),
 snap AS (
   SELECT as_of, user_id, recency, frequency, monetary, """
-    + _SEGMENT
+    + SEGMENT_SQL
     + """ AS segment FROM (
     SELECT m.as_of, c.user_id, date_diff('day', max(CAST(c.event_time AS DATE)), m.as_of)::INT AS recency,
            count(DISTINCT c.user_session) AS frequency, sum(c.price) AS monetary
@@ -448,7 +448,7 @@ REFERENCE_SQL = {
 
 
 # Load runs: run 0 is the raw table, run r the arrivals of run r.
-_LOADS = """loads AS (
+LOADS_CTE = """loads AS (
   SELECT 0 AS run_no, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
   FROM shop_events
   UNION ALL
@@ -471,7 +471,7 @@ spam_r AS (
 # one of its rows passes that run's lists and the validity rules.
 INCREMENTAL_CLEAN_CTE = (
     "WITH "
-    + _LOADS
+    + LOADS_CTE
     + ",\n"
     + _LISTS_BY_RUN
     + """,
@@ -532,7 +532,7 @@ FROM clean_runs WHERE event_type = 'purchase' GROUP BY ALL"""
 
 BOT_WATCH_SQL = (
     "WITH "
-    + _LOADS
+    + LOADS_CTE
     + ",\n"
     + _LISTS_BY_RUN
     + """
