@@ -5,12 +5,13 @@ elements into H + 1 segments therefore leaves one segment in which the sets
 are equal (pigeonhole), so equal segments are the only candidates. H grows with
 the set size, so sets are handled in size bands.
 
-Many unlike sets would agree in having an empty segment. With S more segments,
-similar sets agree in S + 1 of them, so a set with at most S empty segments is
-found by the others alone, and only that subset of its segments is indexed. Small sets have too few elements for this. There, a cost
-estimate for the corpus decides whether two neighbouring segments share an
-index entry that also holds its one-deletion neighbourhood, which covers two
-differences instead of one.
+Many unlike sets would agree in having an empty segment, so only segments with
+elements are indexed. With S more segments, similar sets agree in S + 1 of them,
+so two sets can only miss each other if both have more than S empty segments. Such
+sets are few; they also index their first elements in the order of the hash, of which
+similar sets always share one. For small sets, a cost estimate for the corpus
+decides whether two neighbouring segments share an index entry that also holds
+its one-deletion neighbourhood, which covers two differences instead of one.
 
 Candidates are verified on the whole sets. A group of near copies would have a
 number of pairs that grows with its square, so links are found in two steps:
@@ -36,12 +37,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import table, text_slices, texts_of
 from cartwheel.llm.components import connected_components
-from cartwheel.session import cut_lineage
+from cartwheel.session import cut_lineage, without_leftovers
 
 # Parity words per document: bit i says whether an odd number of elements hashes to i.
 PARITIES = [f"p{i}" for i in range(8)]
 REMEMBERED_WORDS = 400_000
-# Ids up to this number are broadcast to pick documents; more are joined by shuffle.
+# Rows of one or two numbers up to this many are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 # Documents on each side of a cell of pairs that are verified together.
 CELL_DOCUMENTS = 256
@@ -102,13 +103,13 @@ class Partition:
 
     @cache
     def spare(self, upper: int) -> int:
-        """Segments beyond those that the differences ask for: as many as are expected to be empty, with a margin."""
+        """Segments beyond those that the differences ask for: about as many as are empty in most sets."""
         needed = self.differences(upper) + 1
-        for spare in range(1, needed // 2 + 1):
+        for spare in range(1, needed + 1):
             # The smallest set that looks for partners in the band has the most empty segments.
             load = upper * (self.percent / 100) ** 3 / (needed + spare)
             empty = (needed + spare) * math.exp(-load)
-            if spare >= empty + 3 * math.sqrt(empty):
+            if spare >= empty + math.sqrt(empty):
                 return spare
         return 0
 
@@ -126,7 +127,9 @@ class Partition:
         """Index entries of a set: those of its own band, and of each band that a similar larger set may be in."""
         most = len(grams) * 100 // self.percent
         uppers = self.bands()
-        out = []
+        out, missed = [], False
+        values = _mix(grams + np.uint64(1))
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)))
         for band in range(bisect_left(uppers, len(grams)), bisect_left(uppers, most) + 1):
             spare = self.spare(uppers[band])
             segments = self.differences(uppers[band]) + 1 + spare
@@ -134,22 +137,25 @@ class Partition:
             at = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
             edges = np.searchsorted(at, np.arange(segments + 1, dtype=np.uint64))
             numbers = np.arange(segments, dtype=np.uint64)
-            values = _mix(grams + np.uint64(1))
-            sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)))
             seed = np.uint64((band + 1) << 40)
             if self.doubled(uppers[band]):
                 pairs = segments // 2
                 wide = edges[: 2 * pairs + 1 : 2]
+                sizes = np.diff(wide)
                 totals = sums[wide[1:]] - sums[wide[:-1]]
-                owner = np.repeat(np.arange(pairs), np.diff(wide))
-                out.append(_mix(seed + numbers[:pairs] + _mix(totals + np.uint64(2))))
-                out.append(_mix(seed + numbers[owner] + _mix(totals[owner] - values[: wide[-1]] + np.uint64(2))))
+                owner = np.repeat(np.arange(pairs), sizes)
+                rest = sizes[owner] > 1
+                out.append(_mix(seed + numbers[:pairs] + _mix(totals + np.uint64(2)))[sizes > 0])
+                out.append(_mix(seed + numbers[owner] + _mix(totals[owner] - values[: wide[-1]] + np.uint64(2)))[rest])
+                missed |= bool((sizes < 2).any())
                 edges, numbers = edges[2 * pairs :], numbers[2 * pairs :]
             totals = sums[edges[1:]] - sums[edges[:-1]]
             full = np.diff(edges) > 0
-            if not spare or len(full) - full.sum() > spare:
-                full[:] = True
+            missed |= bool(len(full) - full.sum() > spare)
             out.append(_mix(seed + numbers[full] + _mix(totals[full] + np.uint64(3))))
+        if missed:
+            first = len(grams) - -(-len(grams) * self.percent // 100) + 1
+            out.append(_mix(values[:first] + np.uint64(4)))
         return np.unique(np.concatenate(out))
 
 
@@ -190,10 +196,14 @@ def _indexed(documents: DataFrame, width: int, partition: Partition) -> DataFram
     return documents.select("doc_id", "text").mapInArrow(rows, "id long, entry long")
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast if they are few enough; more are joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
+
+
 def _gram_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """id and n-grams of the documents whose id is listed."""
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = _small(ids)
     shingle = Shingler(width)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,8 +238,11 @@ def _verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int)
     pairs = cut_lineage(pairs.groupBy("a", "b").agg(F.min("hub").alias("hub")))
     sides = pairs.select("hub", F.col("a").alias("id")).union(pairs.select("hub", "b"))
     parts = sides.groupBy("hub").agg(F.ceil(F.approx_count_distinct("id") / CELL_DOCUMENTS).alias("parts"))
-    cell = F.xxhash64("hub", F.pmod(F.xxhash64("a"), "parts"), F.pmod(F.xxhash64("b"), "parts"))
-    cells = cut_lineage(pairs.join(parts, "hub").select("a", "b", cell.alias("cell")))
+    # Only large hubs are cut. They are few, so the pairs around one need not meet in a task to learn it.
+    parts = _small(cut_lineage(parts.filter("parts > 1")))
+    cut = F.coalesce("parts", F.lit(1))
+    cell = F.xxhash64("hub", F.pmod(F.xxhash64("a"), cut), F.pmod(F.xxhash64("b"), cut))
+    cells = cut_lineage(pairs.join(parts, "hub", "left").select("a", "b", cell.alias("cell")))
     places = cut_lineage(cells.select("cell", F.col("a").alias("id")).union(cells.select("cell", "b")).distinct())
     # Small cells are checked together.
     tasks = F.lit(1 + places.count() // (4 * CELL_DOCUMENTS))
@@ -258,7 +271,12 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     Similarity is the Jaccard index of the documents' sets of ``width``-word
     n-grams. A null text or one without words has no n-grams and links with
     nothing. A doc_id names one text; each repeat of a row gets a row of its own.
+    No documents give no rows. Tables written on the way are removed.
     """
+    return without_leftovers(documents.sparkSession, lambda: _linked(documents, width, percent))
+
+
+def _linked(documents: DataFrame, width: int, percent: int) -> DataFrame:
     sets = cut_lineage(_described(documents, width))
     # Equal sets are one node, named by their smallest id.
     nodes = cut_lineage(sets.groupBy(F.coalesce("print", F.col("id").cast("string").cast("binary")).alias("print")).agg(
@@ -267,9 +285,10 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     # Members of each entry that several documents share, and the hub among them: the one in the fullest entries.
     same = Window.partitionBy("entry")
-    indexed = _indexed(documents, width, Partition(percent, sets.count()))
+    copies = _small(cut_lineage(node_of.filter("id != node").select(F.col("id").alias("doc_id"))))
+    indexed = _indexed(documents.join(copies, "doc_id", "left_anti"), width, Partition(percent, sets.count()))
     shared = indexed.withColumn("n", F.count("*").over(same)).filter("n > 1")
-    members = cut_lineage(shared.join(node_of, "id").select("entry", "node", "n").distinct())
+    members = cut_lineage(shared.select("entry", F.col("id").alias("node"), "n").distinct())
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     hub = F.max(F.struct("weight", (-F.col("node")).alias("minus"))).over(same)
     members = cut_lineage(members.join(weights, "node").select("entry", "node", (-hub["minus"]).alias("hub")))

@@ -48,24 +48,24 @@ fax {phone:644.555.0142} works
 tel {phone:(0)30 5550-1234} in town
 card {card:4111.1111.1111.1111} was used
 paid with {card:5500/0000/0000/0004} twice
-plain 4279055890764913 number
+plain 1234567890123456 number
 on 2024-05-06 at 12:30 we met
 from 2019 (revised 2021) to now
 see [12] and (3) in (a) or [b]
 version 1.2.3 and 10.4.2.1 of it
 it cost 1,250.00 or 3.50 each
-token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff" here
-password=e1c093f22d3955eaac there
+token = "0123abcd4567ef890123abcd4567ef890123abcd" here
+password=ab12cd34ef56ab78cd there
 key AKIAMD9HKU9VBLCCCCE there
 isbn 978-3-16-148410-0 is a book
 call f(x) or g(2) and a[i] then
-order 555-7859 and item 12-34 left
+order 555-0163 and item 12-34 left
 rows 100 200 300 400 500 were 7
 scores 3-1 and 21:19 and 5/8
 part no. 12345-678 in box (45)
 {phone:+1 (644) 555-0142} is it
 mail {email:ann@mail.example.com} too
-at 55.63.178.142 it was
+at 198.51.100.7 it was
 the year (1999) and 12 345 678 people
 chapter 4.1.2.3.4 says 0.004 of 1e2
 set {1,2,3} or (x@y) or user@ home
@@ -75,8 +75,6 @@ LABELS = ["O", *(f"{mark}-{kind}" for kind in KINDS for mark in "BI")]
 # Only tokens with one of these can be part of personal data; all others end a run.
 MARK = re.compile(r"[0-9@(\[{]")
 SPACES = re.compile(r"\s")
-# Characters of a token that its shape is taken from; no labelled kind is longer.
-SHAPE_CHARACTERS = 64
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -95,7 +93,7 @@ def _is_valid(kind: str, text: str) -> bool:
         return 9 <= len(digits) <= 15
     if kind == "ip":
         parts = re.findall(r"[0-9]+", text)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in parts))
     return True
 
 
@@ -140,7 +138,6 @@ def token_runs(text: str) -> list[list[tuple[int, int]]]:
 
 def word_features(token: str) -> list[str]:
     """Features of a token's shape: letter runs become x or X, digit runs keep their length up to 5."""
-    token = token[:SHAPE_CHARACTERS]
     core = token.strip(".,;:!?\"'")
     shape = re.sub(r"[A-Z]+", "X", re.sub(r"[^\W\dA-Z_]+", "x", core))
     shape = re.sub(r"[0-9]+", lambda m: "9" * min(len(m[0]), 5), shape)

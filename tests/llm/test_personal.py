@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from cartwheel.llm.personal import KINDS, LABELS, ShapeField, _is_valid, find_personal_data, joined, pattern_spans, redact
+from cartwheel.llm.personal import KINDS, LABELS, ShapeField, find_personal_data, joined, pattern_spans, redact
 from tests.conftest import data_root
 
 PLAIN = {
@@ -14,8 +14,21 @@ PLAIN = {
 }
 
 
+DOUBLED = {str(d): sum(map(int, str(2 * d))) for d in range(10)}
+
+
+def well_formed(kind, text):
+    digits = [c for c in text if c in "0123456789"]
+    if kind == "ip":
+        return all(part.lstrip("0") in {str(n) for n in range(1, 256)} | {""} for part in text.split("."))
+    if kind == "card":
+        others, every_second = digits[::-1][::2], digits[::-1][1::2]
+        return len(digits) in range(12, 20) and (sum(map(int, others)) + sum(DOUBLED[d] for d in every_second)) % 10 == 0
+    return kind == "email" or len(digits) in range(9, 16)
+
+
 def plainly(text):
-    return joined([(m.start(), k, m.end()) for k, kind in enumerate(KINDS) for m in re.finditer(PLAIN[kind], text) if _is_valid(kind, m[0])])
+    return joined([(m.start(), k, m.end()) for k, kind in enumerate(KINDS) for m in re.finditer(PLAIN[kind], text) if well_formed(kind, m[0])])
 
 
 def test_patterns_equal_their_plain_form(spark):
@@ -24,6 +37,7 @@ def test_patterns_equal_their_plain_form(spark):
     pick = random.Random(4)
     texts = ["".join(pick.choice(parts) for _ in range(pick.randint(1, 25))) for _ in range(20_000)]
     texts += [r.text for r in spark.read.parquet(os.path.join(data_root(), "sf0.01", "documents.parquet")).select("text").collect()]
+    texts += ["0" * 5000 + "1.1.1.1", "1." + "9" * 5000 + ".1.1", "0" * 5000 + ".0.00255.256 1.2.3.0256"]
     for text in texts:
         assert joined(pattern_spans(text)) == plainly(text), text
 
