@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables written by cut_lineage since the innermost ``without_leftovers`` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 # Raw times carry a literal ' UTC' suffix and dates are UTC calendar dates.
 TIME_ZONE = "UTC"
 
@@ -44,10 +49,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/cartwheel/lineage/{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def without_leftovers(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of ``make`` as a table, then remove the tables that ``cut_lineage`` wrote for it."""
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        made = make()
+        _written.reset(token)
+        token = None
+        return cut_lineage(made)
+    finally:
+        if token is not None:
+            _written.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write has ended: Spark marks them with a _SUCCESS file at the very end."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
