@@ -162,12 +162,15 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = 300) -> LanguageModel:
     """Fit on at most ``per_language`` whole texts of each language, chosen by a hash of doc_id.
 
-    ``labelled`` has doc_id, text and lang; rows without text or lang are left out.
+    ``labelled`` has doc_id, text and lang; rows without text or lang are left
+    out, and repeated rows count once. Without any row, the model knows no language.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
-    rows = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").orderBy("doc_id").collect()
+    named = usable.select("doc_id", "lang").distinct()
+    chosen = named.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n")
+    rows = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").groupBy("doc_id", "lang").agg(
+        F.min("text").alias("text")).orderBy("doc_id", "lang").collect()
     return LanguageModel.fit([r.text for r in rows], [r.lang for r in rows])
 
 
@@ -175,7 +178,8 @@ def add_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), predicted from the whole text alone.
 
     A text that is null or has no letter gets ``und`` and score 0. Columns of
-    these names that the input already has are replaced.
+    these names that the input already has are replaced. Every row of the input
+    gives one row, repeated rows too, and an empty table gives none.
     """
     kept = documents.drop("lang_pred", "score")
     text = kept.columns.index("text")

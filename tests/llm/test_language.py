@@ -26,3 +26,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert LanguageModel.fit([], []).predict(["text"])[0] == ["und"]
     assert LanguageModel.fit(["eins"], ["de"]).predict(["zwei"])[0] == ["de"]
     assert add_language(frame.limit(0), model).count() == 0
+
+
+def test_a_repeated_row_is_learned_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(LanguageModel, "fit", lambda texts, languages: seen.extend(zip(texts, languages)))
+    rows = [(1, "the dog", "en")] * 500 + [(2, "der Hund", "de"), (3, "a cat", "en")]
+    train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert seen == [("the dog", "en"), ("der Hund", "de"), ("a cat", "en")]
