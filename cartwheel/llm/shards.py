@@ -13,10 +13,11 @@ several.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import table
+from cartwheel.llm.places import with_places
 from cartwheel.session import cut_lineage
 
 MEASURES = ("bytes", "tokens", "rows")
@@ -28,8 +29,6 @@ WEIGHTS = (4.0, 1.0, 1.0)
 BUNDLES_PER_SHARD = 64
 # Parts per shard's worth of a group that is larger than a shard.
 PARTS_PER_SHARD = 8
-# Row counters per shard: rows are numbered within each, then offset by the ones before.
-COUNTERS_PER_SHARD = 64
 
 
 def place(vectors: np.ndarray, shards: int) -> np.ndarray:
@@ -48,14 +47,16 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus 1, so empty rows weigh something;
     a null text counts as empty. ``slot`` numbers a shard's rows from 0
-    without gaps. An empty table gives no rows.
+    without gaps, by doc_id. Repeated rows are rows of their own, spread like
+    other copies. An empty table gives no rows.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
     spaces = F.octet_length(text) - F.octet_length(F.translate(text, " \n", ""))
     sized = cut_lineage(documents.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        (spaces + 1).cast("long").alias("tokens"), F.unhex(F.md5(text)).alias("group")))
+        (spaces + 1).cast("long").alias("tokens"), F.unhex(F.md5(text)).alias("group"),
+        F.monotonically_increasing_id().alias("row")))
 
     totals = sized.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
     if not totals[2]:
@@ -66,7 +67,7 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     large = cut_lineage(groups.filter(share > 1 / (4 * shards * BUNDLES_PER_SHARD)).withColumn(
         "parts", F.when(share > 1 / shards, F.ceil(share * shards * PARTS_PER_SHARD)).otherwise(1).cast("int")))
     # A document's vector: its large group and the part of it, or the bundle that its text falls into.
-    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc_id"), "parts")).otherwise(
+    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("row"), "parts")).otherwise(
         F.pmod(F.xxhash64("group"), F.lit(shards * BUNDLES_PER_SHARD)) * 32 + F.log2("size").cast("int"))
     single = F.when(F.col("parts").isNotNull(), F.col("group"))
     dealt = sized.join(F.broadcast(large.select("group", "parts")), "group", "left").select(
@@ -76,18 +77,8 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     placed = place(np.array([[v[m] for m in MEASURES] for v in vectors], dtype=np.float64), shards)
     homes = spark.createDataFrame(
         [(v["single"], v["part"], int(s)) for v, s in zip(vectors, placed)], "single binary, part long, shard int")
-    return number_slots(dealt.join(F.broadcast(homes), ["single", "part"]).select("doc_id", "size", "text_crc32", "shard"))
-
-
-def number_slots(dealt: DataFrame) -> DataFrame:
-    """Number each shard's rows from 0 without bringing a shard's rows into one task."""
-    dealt = cut_lineage(dealt.withColumn("counter", F.pmod(F.xxhash64("doc_id"), F.lit(COUNTERS_PER_SHARD))))
-    before = Window.partitionBy("shard").orderBy("counter").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("shard", "counter").agg(F.count("*").alias("n")).select(
-        "shard", "counter", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("shard", "counter").orderBy("doc_id"))
-    return dealt.withColumn("within", within).join(F.broadcast(offsets), ["shard", "counter"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("within") - 1).alias("slot"))
+    sharded = dealt.join(F.broadcast(homes), ["single", "part"]).select("doc_id", "size", "text_crc32", "shard")
+    return with_places(sharded, ["shard"], ["doc_id"]).drop("places").withColumnRenamed("place", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,9 @@ def test_group_larger_than_a_shard_is_spread(spark):
     frame = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, shard int, size int")
     check(rows, 8, shard_documents(frame, 8).collect(), 0.05)
     assert shard_documents(frame.limit(0), 8).count() == 0
+
+
+def test_one_row_repeated_is_spread_like_other_copies(spark):
+    rows = [(7, "the same text")] * 3000 + [(3000 + i, f"other text {i}") for i in range(3000)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 8).collect()
+    check(rows, 8, got, 0.05)
