@@ -1,8 +1,8 @@
 r"""Chat formatting: records of many layouts to one conversation text with a loss mask.
 
-A record is a JSON object. The nested field paths that layouts know are hashed
-to a fingerprint, and the fingerprint selects a declarative mapping to
-canonical turns. The turns are written with a template:
+A record is a JSON object. Its nested field paths, as far as a layout knows
+them, are hashed to a fingerprint, and the fingerprint selects a declarative
+mapping to canonical turns. The turns are written with a template:
 
     ### user
     Hello
@@ -77,30 +77,38 @@ def _prefixed(names: Column, prefix: str) -> Column:
     return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
 
 
-def fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """Hash of the known nested field paths that occur in a JSON record; other fields don't count."""
+def field_paths(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """The nested field paths of a JSON record that some layout knows. A list's paths are those of all its items."""
     plain = sorted({field for x in layouts for _, field in x.fields})
     found = [F.array_intersect(F.json_object_keys(record), F.lit(plain))]
     lists = [x.items for x in layouts if x.items]
     items = F.from_json(record, "struct<" + ",".join(f"`{name}`:array<map<string,string>>" for name, _, _ in lists) + ">", ANY_LENGTH)
     for name, role, text in lists:
-        inner = F.array_intersect(F.map_keys(F.get(items[name], F.lit(0))), F.lit([role, text]))
+        fields = F.flatten(F.filter(F.transform(items[name], F.map_keys), F.isnotnull))
+        inner = F.array_intersect(fields, F.lit([role, text]))
         found.append(_prefixed(inner, f"{name}[]."))
-    paths = F.concat(*(F.coalesce(x, F.lit([]).cast("array<string>")) for x in found))
-    return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
+    return F.concat(*(F.coalesce(x, F.lit([]).cast("array<string>")) for x in found))
+
+
+def fingerprint(paths: Column, layout: Layout) -> Column:
+    """Hash of the paths that the layout knows; fields of other layouts don't count."""
+    return F.xxhash64(F.array_join(F.array_sort(F.array_intersect(paths, F.lit(layout.paths()))), "\n"))
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Add ``turns``, the record's turns as (role, text); null if the record is null, not JSON or of no known layout."""
+    """Add ``turns``, the record's turns as (role, text); null if the record is null, not JSON or of no known layout.
+
+    Where several layouts match, the one with most fields counts, then the first.
+    """
     kinds = {x.items[0]: f"array<struct<`{x.items[1]}`:string,`{x.items[2]}`:string>>" for x in layouts if x.items}
     kinds |= {field: "string" for x in layouts for _, field in x.fields}
     typed = F.from_json(record, "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in kinds.items()) + ">", ANY_LENGTH)
     turns = F.lit(None)
-    for layout in layouts:
+    for layout in sorted(reversed(layouts), key=lambda x: len(x.paths())):
         known = F.xxhash64(F.lit("\n".join(layout.paths())))
-        turns = F.when(F.col("_fingerprint") == known, layout.turns(F.col("_typed"))).otherwise(turns)
-    return records.withColumns({"_fingerprint": fingerprint(F.col(record), layouts), "_typed": typed}).withColumn(
-        "turns", turns).drop("_fingerprint", "_typed")
+        turns = F.when(fingerprint(F.col("_paths"), layout) == known, layout.turns(F.col("_typed"))).otherwise(turns)
+    return records.withColumns({"_paths": field_paths(F.col(record), layouts), "_typed": typed}).withColumn(
+        "turns", turns).drop("_paths", "_typed")
 
 
 def format_turns(records: DataFrame) -> DataFrame:
@@ -143,14 +151,29 @@ def read_loss_text(formatted: Column, spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: _unescape(F.substr(formatted, s["start"] + 1, s["length"]))), "")
 
 
-def conversation_records(turns: DataFrame) -> DataFrame:
-    """One JSON record with ``messages`` per conversation, from rows of conv_id, turn, role and text.
+def conversation_records(turns: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS[:1]) -> DataFrame:
+    """One JSON record per conversation, from rows of conv_id, turn, role and text.
 
-    Rows are ordered by turn, then role and text; repeated rows are repeated turns.
+    A hash of conv_id deals the conversations to ``layouts``. One whose roles a
+    layout with a field per turn cannot hold is written in the first layout,
+    which must list its turns. Rows are ordered by turn, then role and text;
+    repeated rows are repeated turns.
     """
     rows = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    message = lambda r: F.struct(F.coalesce(r["role"], F.lit("")).alias("role"), F.coalesce(r["text"], F.lit("")).alias("content"))
-    return turns.groupBy("conv_id").agg(F.to_json(F.struct(F.transform(rows, message).alias("messages"))).alias("record"))
+    said = lambda value: F.coalesce(value, F.lit(""))
+
+    def written(layout: Layout) -> Column:
+        if layout.items:
+            name, role, text = layout.items
+            return F.to_json(F.struct(F.transform("_rows", lambda r: F.struct(said(r["role"]).alias(role), said(r["text"]).alias(text))).alias(name)))
+        return F.to_json(F.struct(*(said(F.get("_rows", F.lit(i))["text"]).alias(field) for i, (_, field) in enumerate(layout.fields))))
+
+    record = written(layouts[0])
+    for number, layout in enumerate(layouts[1:], 1):
+        fits = F.lit(True) if layout.items else F.col("_rows.role") == F.lit([role for role, _ in layout.fields])
+        dealt = F.pmod(F.xxhash64("conv_id"), F.lit(len(layouts))) == number
+        record = F.when(dealt & fits, written(layout)).otherwise(record)
+    return turns.groupBy("conv_id").agg(rows.alias("_rows")).select("conv_id", record.alias("record"))
 
 
 def formatted_digests(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from cartwheel.llm.chat import canonical_turns, conversation_records, format_turns, formatted_digests, read_loss_text, read_turns
+from cartwheel.llm.chat import LAYOUTS, canonical_turns, conversation_records, format_turns, formatted_digests, read_loss_text, read_turns
 
 # Made-up chat records, some with the template's own marks in their texts.
 ODD = "\\### user\n</turn>\n\\\\</turn> #### x\\"
@@ -40,3 +40,23 @@ def test_a_turn_may_be_longer_than_the_json_readers_default(spark):
     record = F.concat(F.lit('{"messages":[{"role":"user","content":"'), F.repeat(F.lit("x"), F.lit(size)), F.lit('"}]}'))
     turns = canonical_turns(spark.range(1).select(record.alias("record")))
     assert turns.select(F.transform("turns", lambda t: F.length(t["text"])).alias("sizes")).first().sizes == [size]
+
+
+def test_every_layout_is_written_and_read(spark):
+    said = [("system", "s"), ("user", "q"), ("assistant", ODD)]
+    rows = [(conv, i, role, text) for conv in range(200) for i, (role, text) in enumerate(said[conv % 2 :])]
+    rows += [(200 + conv, 0, "user", None) for conv in range(20)]
+    records = conversation_records(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), LAYOUTS)
+    got = canonical_turns(records).collect()
+    assert {tuple(sorted(json.loads(r.record))) for r in got} == {tuple(sorted({x.items[0]} if x.items else {f for _, f in x.fields})) for x in LAYOUTS}
+    for r in got:
+        assert [tuple(t) for t in r.turns] == (said[r.conv_id % 2 :] if r.conv_id < 200 else [("user", "")])
+
+
+def test_fields_may_be_missing_from_a_message_or_belong_to_another_layout(spark):
+    records = [{"messages": [{"role": "user"}, {"role": "assistant", "content": "a"}]}, {"prompt": "q", "response": "a", "question": "x"},
+               {"instruction": "s", "input": "q", "output": "a", "prompt": "x"}, {"messages": [None, {"role": "user", "content": "q"}]}]
+    frame = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "i long, record string")
+    got = {r.i: [tuple(t) for t in r.turns] for r in canonical_turns(frame).collect()}
+    assert got == {0: [("user", ""), ("assistant", "a")], 1: [("user", "q"), ("assistant", "a")],
+                   2: [("system", "s"), ("user", "q"), ("assistant", "a")], 3: [("", ""), ("user", "q")]}
