@@ -9,6 +9,7 @@ DataFrame operations.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from cartwheel.session import cut_lineage
 DIMENSIONS = ("source", "lang", "topic")
 # Cells up to this number are broadcast to the documents; more are joined by shuffle.
 BROADCAST_CELLS = 200_000
+# Raking no longer gets closer if four passes leave more than this part of the greatest difference.
+STALLED = 0.99
 
 
 def text_form(text: Column) -> Column:
@@ -49,28 +52,36 @@ def _target(cells: DataFrame, dimension: str, shares: Mapping[str, float] | None
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, temper: float = 0.7,
-         tolerance: float = 1e-6, most_rounds: int = 10) -> DataFrame:
+         tolerance: float = 1e-6) -> DataFrame:
     """Add ``weight``, each cell's share of tokens after raking to the marginal targets.
 
     ``targets`` gives shares per value for a dimension; a dimension without
     them gets its own token shares raised to ``temper``, which lifts the small
     ones. Cells without tokens are left out. The cells are few (values
     multiplied, not documents) and stay in one partition, so no step shuffles.
-    If the targets contradict each other, the last dimension's hold.
+    Raking goes on until every marginal is within ``tolerance`` of its target. If
+    the targets contradict each other, it stops once it gets no closer, warns,
+    and the last dimension's hold.
     """
     cells = cells.filter("tokens > 0").coalesce(1)
     for dimension in DIMENSIONS:
         cells = _target(cells, dimension, (targets or {}).get(dimension), temper)
     cells = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy()))
-    for _ in range(most_rounds):
+    before = float("inf")
+    while True:
         for _ in range(4):
             for dimension in DIMENSIONS:
                 now = F.sum("weight").over(Window.partitionBy(dimension))
                 cells = cells.withColumn("weight", F.coalesce(F.try_divide(F.col("weight") * F.col(f"_{dimension}"), now), F.lit(0.0)))
         cells = cut_lineage(cells).coalesce(1)
         off = F.greatest(*(F.abs(F.sum("weight").over(Window.partitionBy(d)) - F.col(f"_{d}")) for d in DIMENSIONS))
-        if (cells.select(off.alias("off")).agg(F.max("off")).first()[0] or 0) < tolerance:
+        now_off = cells.select(off.alias("off")).agg(F.max("off")).first()[0] or 0
+        if now_off < tolerance:
             break
+        if now_off > STALLED * before:
+            warnings.warn(f"the targets contradict each other: a share is off by {now_off:.2g}", stacklevel=2)
+            break
+        before = now_off
     return cells.select(*DIMENSIONS, "tokens", "weight")
 
 

@@ -41,3 +41,12 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert sorted(r.doc_id for r in mix(frame, fraction=1.0).collect()) == [3, 3, 4]
     assert mix(frame.limit(0)).count() == 0
+
+
+def test_contradicting_targets_end_with_a_warning(spark):
+    # Every token of source a is in English, so the two targets cannot both hold.
+    rows = [("a", "en", "t", 10), ("b", "de", "t", 10)]
+    frame = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    with pytest.warns(UserWarning, match="contradict"):
+        got = rake(frame, {"source": {"a": 0.9, "b": 0.1}, "lang": {"en": 0.5, "de": 0.5}})
+    assert got.agg(F.sum("weight")).first()[0] == pytest.approx(1)
