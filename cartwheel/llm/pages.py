@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import pickle
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from math import isqrt
 from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import table, text_slices
 
-TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^"'>]++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
+# Quotes only count after an equals sign. What is not closed lasts to the end of the page, as in a browser.
+TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=>]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 # Elements whose content is not markup.
@@ -54,26 +55,39 @@ BESIDE_NAMES = {
     "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that say nothing about the content, so that "comments-area" or "share-buttons" is beside it.
+PART_NAMES = {
+    "area", "bar", "block", "body", "box", "buttons", "container", "form", "icons", "inner", "item", "items", "links",
+    "list", "main", "outer", "panel", "posts", "section", "stories", "thread", "wrap", "wrapper",
+}
 # Their ids are often made from a title, such as "related-work".
 TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
-IN_ARTICLE, OUTSIDE = "a", "o"
-# Pages that share at least this part of their characters are near copies.
+IN_ARTICLE, IN_MAIN, OUTSIDE = "a", "m", "o"
+# Near copies share at least this part of their characters, and this part of the words in the lines that differ.
 COPIED = 0.8
+ALIKE = 0.5
 # Bytes of pages kept in memory while they wait for the next page that differs; more go to a temporary file.
 WAITING_BYTES = 16 << 20
 
 
+def _names_part_beside(name: str) -> bool:
+    """Whether a whole name like "comments-area" stands for a part beside the article, unlike "share-prices"."""
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return not BESIDE_NAMES.isdisjoint(words) and words <= BESIDE_NAMES | PART_NAMES
+
+
 def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in BESIDE or (tag == "header" and not in_article) or HIDDEN.search(attributes):
         return True
-    if tag in ARTICLE or tag in ("html", "body"):
+    if tag in ("main", "html", "body"):
         return False
     for kind, value in NAMED.findall(attributes):
-        if kind.lower() == "id" and (in_article or tag in TITLED):
-            continue
-        # In an article only whole names count, since its parts are named after what they are about.
         names = value.strip("\"'").lower()
-        if not BESIDE_NAMES.isdisjoint(names.split() if in_article else re.split(r"[^a-z]+", names)):
+        # In an article only whole names count, since its parts are named after what they are about.
+        whole = in_article or tag == "article"
+        if kind.lower() == "id" and (whole or tag in TITLED):
+            continue
+        if any(map(_names_part_beside, names.split())) if whole else not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
             return True
     return False
 
@@ -100,16 +114,17 @@ def _ends_unclosed(element: str, tag: str, closing: bool, inside: Counter) -> bo
 
 
 def page_lines(html: str) -> list[tuple[str, str]]:
-    """(place, text) of each block that is not beside the article; the place is in a marked article or outside."""
+    """(place, text) of each block that is not beside the article; the place is in an article, else in main, or outside."""
     lines: list[tuple[str, str]] = []
     block: list[str] = []
-    beside, depth, articles, at = "", 0, 0, 0
+    beside, depth, at = "", 0, 0
     inside: Counter = Counter()
+    marked: Counter = Counter()
 
     def close() -> None:
         text = " ".join(unescape("".join(block)).split())
         if text:
-            lines.append((IN_ARTICLE if articles else OUTSIDE, text))
+            lines.append((IN_ARTICLE if marked["article"] else IN_MAIN if marked["main"] else OUTSIDE, text))
         block.clear()
 
     while found := TAG.search(html, at):
@@ -123,7 +138,7 @@ def page_lines(html: str) -> list[tuple[str, str]]:
             continue
         if tag in RAW:
             if not found[1]:
-                end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+                end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
         if beside in UNCLOSED:
@@ -143,12 +158,12 @@ def page_lines(html: str) -> list[tuple[str, str]]:
             close()
         elif tag == "br":
             block.append(" ")
-        if not found[1] and tag not in EMPTY and _stands_beside(tag, found[3], articles > 0):
+        if not found[1] and tag not in EMPTY and _stands_beside(tag, found[3], any(marked.values())):
             close()
             beside, depth = tag, 1
             inside.clear()
         elif tag in ARTICLE:
-            articles = max(0, articles + (-1 if found[1] else 1))
+            marked[tag] = max(0, marked[tag] + (-1 if found[1] else 1))
     if not beside or beside == "head":
         block.append(html[at:])
     close()
@@ -156,40 +171,59 @@ def page_lines(html: str) -> list[tuple[str, str]]:
 
 
 def shared_lines(one: list[str], other: list[str]) -> set[int]:
-    """Positions in ``one`` of a longest common subsequence with ``other``."""
-    start, end = 0, 0
-    while start < min(len(one), len(other)) and one[start] == other[start]:
-        start += 1
-    while end < min(len(one), len(other)) - start and one[-1 - end] == other[-1 - end]:
-        end += 1
-    where = defaultdict(list)
-    for j in range(len(other) - end - 1, start - 1, -1):
-        where[other[j]].append(j)
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for i in range(start, len(one) - end):
-        for j in where.get(one[i], ()):
-            k = bisect_left(ends, j)
-            chain = (i, chains[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                chains.append(chain)
-            else:
-                ends[k], chains[k] = j, chain
-    shared = {*range(start), *range(len(one) - end, len(one))}
-    chain = chains[-1] if chains else None
-    while chain:
-        shared.add(chain[0])
-        chain = chain[1]
+    """Positions in ``one`` of a longest common subsequence with ``other``.
+
+    Each row of the length table is one whole number, in which a bit is 0 where
+    the length grows by one, so a row costs a few operations on numbers with a
+    bit per line. Every so many rows one is kept, and the way back works out the
+    rows between them again.
+    """
+    both = set(one).intersection(other)
+    places = [i for i, line in enumerate(one) if line in both]
+    columns = [line for line in other if line in both]
+    where = dict.fromkeys(both, 0)
+    for j, line in enumerate(columns):
+        where[line] |= 1 << j
+    full = (1 << len(columns)) - 1
+
+    def rows(row: int, start: int, end: int) -> Iterator[int]:
+        for i in places[start:end]:
+            yield row
+            match = row & where[one[i]]
+            row = ((row + match) | (row - match)) & full
+        yield row
+
+    step = isqrt(len(places)) + 1
+    kept = [full]
+    for start in range(0, len(places), step):
+        *_, last = rows(kept[-1], start, start + step)
+        kept.append(last)
+    shared: set[int] = set()
+    column = len(columns)
+    for block in range(len(kept) - 2, -1, -1):
+        table = list(rows(kept[block], block * step, (block + 1) * step))
+        for i in range(len(table) - 1, 0, -1):
+            # The last column up to this one at which the length grows.
+            column = ((full ^ table[i]) & ((1 << column) - 1)).bit_length()
+            if column and table[i - 1] >> (column - 1) & 1:
+                shared.add(places[block * step + i - 1])
+                column -= 1
     return shared
 
 
 def near_copies(one: list[str], other: list[str]) -> bool:
-    """Whether two pages share so much that it is more than a template."""
+    """Whether two pages tell the same story: they share most of their text, and the rest is alike or on one page only.
+
+    Pages of one template with short stories share most of their text too, but the rest has other words.
+    """
     if one == other:
         return True
-    shared = sum(len(one[i]) for i in shared_lines(one, other))
-    return 2 * shared >= COPIED * (sum(map(len, one)) + sum(map(len, other)))
+    kept = shared_lines(one, other)
+    shared = Counter(one[i] for i in kept)
+    if 2 * sum(len(one[i]) for i in kept) < COPIED * (sum(map(len, one)) + sum(map(len, other))):
+        return False
+    rests = [Counter(word for line in (Counter(lines) - shared).elements() for word in line.split()) for lines in (one, other)]
+    return not all(rests) or 2 * (rests[0] & rests[1]).total() >= ALIKE * (rests[0].total() + rests[1].total())
 
 
 def outside_lines(lines: list[tuple[str, str]]) -> list[str]:
@@ -197,13 +231,14 @@ def outside_lines(lines: list[tuple[str, str]]) -> list[str]:
 
 
 def is_marked(lines: list[tuple[str, str]]) -> bool:
-    return any(place == IN_ARTICLE for place, _ in lines)
+    return any(place != OUTSIDE for place, _ in lines)
 
 
 def main_text(lines: list[tuple[str, str]], neighbours: list[list[str]]) -> str:
-    """The lines of the marked article, or else those not shared with a neighbour's lines outside its article."""
-    if is_marked(lines):
-        return "\n".join(text for place, text in lines if place == IN_ARTICLE)
+    """The lines of the articles, or else of main, or else those not shared with a neighbour's lines outside its article."""
+    for marked in (IN_ARTICLE, IN_MAIN):
+        if any(place == marked for place, _ in lines):
+            return "\n".join(text for place, text in lines if place == marked)
     outside = outside_lines(lines)
     template: set[int] = set()
     for other in neighbours:

@@ -3,8 +3,9 @@ import itertools
 import os
 import random
 import re
+import time
 
-from cartwheel.llm.pages import extract_pages, page_lines, page_texts, shared_lines
+from cartwheel.llm.pages import extract_pages, main_text, page_lines, page_texts, shared_lines
 from tests.conftest import data_root
 
 
@@ -79,3 +80,26 @@ def test_copies_next_to_each_other_keep_their_article(spark):
     for n in range(3):
         for i in range(4):
             assert got[10 * n + i].startswith(story(n).strip()) and "Site name" not in got[10 * n + i] and "All rights" not in got[10 * n + i]
+
+
+def test_comments_and_shares_inside_main_go():
+    said = lambda html: main_text(page_lines(html), [])
+    beside = "".join(f'<div class="{name}">No</div>' for name in ("comments-area", "related-posts", "share-buttons"))
+    assert said(f'<main><p>Yes</p>{beside}<article class="comment">No</article></main>') == "Yes"
+    assert said(f'<main>No<article class="post">Yes{beside}</article><article class="comment-body">No</article>No</main>') == "Yes"
+
+
+def test_a_large_template_goes_from_short_stories():
+    template = [f"Part {i} of what every page says" for i in range(20)]
+    lines = lambda story: [("o", text) for text in [*template[:10], story, *template[10:]]]
+    one, other = lines("A cat climbed the old tree"), lines("Rain fell all week long")
+    assert main_text(one, [[text for _, text in other]]) == "A cat climbed the old tree"
+
+
+def test_marks_that_never_end_and_equal_lines_take_seconds():
+    started = time.monotonic()
+    for mark in ("<a ", "<!", "</a ", '<a "', '<a =">"', "<script", "<!--"):
+        assert page_lines("<p>Yes<p>" + mark * (1_000_000 // len(mark)))[0] == ("o", "Yes")
+    one = ["x", *["same"] * 10_000, "y"]
+    assert len(shared_lines(one, ["z", *["same"] * 9_000, "w"])) == 9_000
+    assert time.monotonic() - started < 20
