@@ -41,6 +41,7 @@ from cartwheel.session import cut_lineage, without_leftovers
 
 # Parity words per document: bit i says whether an odd number of elements hashes to i.
 PARITIES = [f"p{i}" for i in range(8)]
+PARITY_BITS = 512
 REMEMBERED_WORDS = 400_000
 # Rows of one or two numbers up to this many are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
@@ -159,25 +160,36 @@ class Partition:
         return np.unique(np.concatenate(out))
 
 
+def _parities(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Which of ``bits`` hash values (a power of two) an odd number of elements has, in words of 64 bits."""
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _described(documents: DataFrame, width: int) -> DataFrame:
-    """id, size, set fingerprint (null for no words) and parity words of each document."""
+    """id, size, set fingerprint (null for no words) and parity words of each document.
+
+    A set of more than ``PARITY_BITS`` elements, for which the words say little,
+    also gets ``odd``: parities in a list of at least one bit per element.
+    """
     shingle = Shingler(width)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            sizes, prints, parities = [], [], []
+            sizes, prints, parities, longer = [], [], [], []
             for text in texts_of(batch, 1):
                 grams = shingle(text)
                 sizes.append(len(grams))
                 prints.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-                odd = np.bincount((grams & np.uint64(511)).astype(np.int64), minlength=512) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                parities.append(_parities(grams, PARITY_BITS))
+                longer.append(_parities(grams, 1 << (len(grams) - 1).bit_length()) if len(grams) > PARITY_BITS else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 *(pa.array(column) for column in np.array(parities).T.copy())], ["id", "size", "print", *PARITIES])
+                 *(pa.array(column) for column in np.array(parities).T.copy()), pa.array(longer, pa.list_(pa.int64()))],
+                ["id", "size", "print", *PARITIES, "odd"])
 
     words = ", ".join(f"{p} long" for p in PARITIES)
-    return documents.select("doc_id", "text").mapInArrow(rows, f"id long, size long, print binary, {words}")
+    return documents.select("doc_id", "text").mapInArrow(rows, f"id long, size long, print binary, {words}, odd array<long>")
 
 
 def _indexed(documents: DataFrame, width: int, partition: Partition) -> DataFrame:
@@ -228,6 +240,24 @@ def _may_link(percent: int) -> Column:
     return (small * 100 >= large * percent) & ((small + large) * (100 - percent) >= differ * (100 + percent))
 
 
+def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, size_a, size_b) that the long parity lists allow, which leave few unlike pairs of large sets."""
+    odd = sets.filter("odd IS NOT NULL").groupBy("id").agg(F.first("odd").alias("odd"))
+
+    def folded(odd: Column, other: Column) -> Column:
+        # Sizes this close differ in at most one doubling; folding the longer list halves its bits.
+        half = F.size(other)
+        return F.when(F.size(odd) > half, F.zip_with(
+            F.slice(odd, 1, half), F.slice(odd, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(odd)
+
+    one, other = F.col("odd_a"), F.col("odd_b")
+    counts = F.zip_with(folded(one, other), folded(other, one), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+    allowed = (F.col("size_a") + F.col("size_b")) * (100 - percent) >= differ * (100 + percent)
+    return pairs.join(odd.toDF("a", "odd_a"), "a", "left").join(odd.toDF("b", "odd_b"), "b", "left").filter(
+        F.when(one.isNull() | other.isNull(), True).otherwise(allowed)).select(*pairs.columns)
+
+
 def _verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (hub, a, b) whose whole sets are similar enough, as (a, b).
 
@@ -296,6 +326,7 @@ def _linked(documents: DataFrame, width: int, percent: int) -> DataFrame:
     about = nodes.select("node", "size", *PARITIES)
     to_hub = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     close = to_hub.join(_named(about, "a"), "a").join(_named(about, "b"), "b").filter(_may_link(percent))
+    close = _close_pairs(close.select("a", "b", "size_a", "size_b"), sets, percent)
     links = _verified(documents, close.select(F.col("a").alias("hub"), "a", "b"), width, percent)
     groups = connected_components(links)
 
@@ -306,7 +337,8 @@ def _linked(documents: DataFrame, width: int, percent: int) -> DataFrame:
     one, other = _named(open_, "a"), _named(open_, "b")
     across = one.join(other, (F.col("entry_a") == F.col("entry_b")) & (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
                       & (F.col("a") != F.col("hub_a")) & (F.col("b") != F.col("hub_a")) & _may_link(percent))
-    across = cut_lineage(across.groupBy("a", "b", "component_a", "component_b").agg(F.min("hub_a").alias("hub")))
+    across = across.groupBy("a", "b", "component_a", "component_b", "size_a", "size_b").agg(F.min("hub_a").alias("hub"))
+    across = cut_lineage(_close_pairs(across, sets, percent))
     bridges = _verified(documents, across.select("hub", "a", "b"), width, percent).join(across, ["a", "b"])
     merged = connected_components(bridges.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 

@@ -87,3 +87,15 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 1 for i in range(2, 61)}, 101: 100, 103: 100}
+
+
+def test_large_sets_on_both_sides_of_a_power_of_two_link(spark):
+    pick = random.Random(9)
+    text = lambda size: [f"w{pick.randrange(10**6)}" for _ in range(size)]
+    rows = []
+    for size in (480, 980, 1990):  # a fifth more or less than 512, 1,024 and 2,048 n-grams
+        base = text(size)
+        rows += [" ".join(base + text(size * part // 100)) for part in (0, 6, 12, 20, 24, 30, 60)]
+    rows = list(enumerate(rows))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()}
+    assert got == plainly(rows, 5, 80)
