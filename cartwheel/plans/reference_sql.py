@@ -655,3 +655,18 @@ REFERENCE_SQL.update(
         "bronze_compaction_stream_reader": COMPACTED_STREAM_SQL,
     }
 )
+
+# Each cart second with all that the user did in the day after it, and each product with all that followed its latest cart.
+CART_REMINDERS_SQL = _with_clean() + """, due AS (
+  SELECT DISTINCT user_id, event_time AS t, event_time + INTERVAL 24 HOURS AS remind_at FROM clean c
+  WHERE event_type = 'cart' AND event_time + INTERVAL 24 HOURS <= (SELECT max(event_time) FROM clean)
+    AND NOT EXISTS (SELECT 1 FROM clean e WHERE e.user_id = c.user_id AND e.event_time <= c.event_time + INTERVAL 24 HOURS
+      AND (e.event_type = 'cart' AND e.event_time > c.event_time OR e.event_type = 'purchase' AND e.event_time >= c.event_time))),
+carted AS (
+  SELECT d.user_id, d.remind_at, c.product_id, max(c.event_time) AS at, arg_max(c.price, (c.event_time, c.price)) AS price
+  FROM due d JOIN clean c ON c.user_id = d.user_id AND c.event_type = 'cart' AND c.event_time <= d.t GROUP BY ALL)
+SELECT user_id, remind_at, product_id, price FROM carted c
+WHERE NOT EXISTS (SELECT 1 FROM clean e WHERE e.user_id = c.user_id AND e.product_id = c.product_id
+  AND e.event_type IN ('purchase', 'remove_from_cart') AND e.event_time BETWEEN c.at AND c.remind_at)"""
+
+REFERENCE_SQL["cart_reminder_stream"] = CART_REMINDERS_SQL

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import approx, audit, baskets, behaviour, history, marts, measures
+from cartwheel.operators import approx, audit, baskets, behaviour, buyers, history, marts, measures
 from cartwheel.plans.silver import stored_clean
 from cartwheel.session import cut_lineage, prepare
 from cartwheel.sources.tables import arrivals, raw_events
@@ -124,6 +124,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_recommendations(stored_clean(spark, data_dir))
 
 
+def likely_next_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shopper with a score for buying within the next 30 days, as a call list."""
+    return buyers.likely_next_buyers(stored_clean(spark, data_dir))
+
+
 # Histories.
 
 
