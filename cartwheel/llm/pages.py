@@ -20,12 +20,16 @@ from collections.abc import Iterator
 from html import unescape
 from math import isqrt
 from tempfile import SpooledTemporaryFile
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartwheel.llm.batches import table, text_slices
+from cartwheel.session import cut_lineage
 
 # Quotes only count after an equals sign. What is not closed lasts to the end of the page, as in a browser.
 TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
@@ -63,6 +67,8 @@ PART_NAMES = {
 # Their ids are often made from a title, such as "related-work".
 TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 IN_ARTICLE, IN_MAIN, OUTSIDE = "a", "m", "o"
+# The outer runs of near copies of a partition.
+FIRST, LAST = "first", "last"
 # Near copies share at least this part of their characters, and this part of the words in the lines that differ.
 COPIED = 0.8
 ALIKE = 0.5
@@ -247,37 +253,120 @@ def main_text(lines: list[tuple[str, str]], neighbours: list[list[str]]) -> str:
     return "\n".join(text for number, text in enumerate(outside) if number not in template)
 
 
-def separate_texts(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """(page, url, text) of ordered (page, url, host, lines).
+class Edge(NamedTuple):
+    """What a partition's neighbours need to know: its first and last page and what its outer runs of near copies met.
+
+    Pages stand for the text outside their article. ``before`` is the page
+    before the last run and ``after`` the one after the first, if the partition has it on the same host.
+    """
+
+    first_host: str
+    first: str
+    first_marked: bool
+    last_host: str
+    last: str
+    last_marked: bool
+    one_run: bool
+    before: str | None
+    after: str | None
+
+
+def _lines(text: str | None) -> list[str]:
+    return text.split("\n") if text else []
+
+
+def separate_texts(pages: Iterator[tuple]) -> Iterator[tuple | Edge]:
+    """(page, url, text, run) of ordered (page, url, host, lines), and an ``Edge`` at the end if there are pages.
 
     Near copies next to each other form a run. All its pages are compared with
-    the last page before it and the first page after it on their host.
+    the last page before it and the first page after it on their host. The first
+    and the last run may go on in other partitions: their pages come with all
+    their lines and the name of the run. For others ``run`` is None.
     """
-    host, before, last, waiting = None, [], None, 0
-    with SpooledTemporaryFile(WAITING_BYTES) as run:
+    host, before, last, marked_last, waiting = None, None, None, False, 0
+    first, after, runs = None, None, 0
+    with SpooledTemporaryFile(WAITING_BYTES) as kept:
 
-        def finish(after: list[list[str]]) -> Iterator[tuple]:
-            run.seek(0)
+        def finish(following: str | None, run: str | None = None) -> Iterator[tuple]:
+            kept.seek(0)
             for _ in range(waiting):
-                page, url, lines = pickle.load(run)
-                yield page, url, main_text(lines, before + after)
-            run.seek(0)
-            run.truncate()
+                page, url, text = pickle.load(kept)
+                if not run:
+                    text = main_text([(OUTSIDE, line) for line in _lines(text)], [_lines(x) for x in (before, following) if x is not None])
+                yield page, url, text, run
+            kept.seek(0)
+            kept.truncate()
 
         for page, url, its_host, lines in pages:
             outside, marked = outside_lines(lines), is_marked(lines)
-            same_host = last is not None and its_host == host
+            text = "\n".join(outside)
+            same_host = first is not None and its_host == host
             # What a marked page has outside its article is template, so it always tells its neighbours.
-            if not (same_host and waiting and not marked and near_copies(outside, last)):
-                yield from finish([outside] if same_host else [])
-                before, waiting = [last] if same_host else [], 0
+            if not (same_host and not marked and not marked_last and near_copies(outside, _lines(last))):
+                if runs == 1:
+                    after = text if same_host else None
+                yield from finish(text if same_host else None)
+                before, waiting, runs = last if same_host else None, 0, runs + 1
+            first = first or (its_host, text, marked)
             if marked:
-                yield page, url, main_text(lines, [])
+                yield page, url, main_text(lines, []), None
+            elif runs == 1:
+                yield page, url, text, FIRST
             else:
-                pickle.dump((page, url, lines), run)
+                pickle.dump((page, url, text), kept)
                 waiting += 1
-            host, last = its_host, outside
-        yield from finish([])
+            host, last, marked_last = its_host, text, marked
+        yield from finish(None, LAST)
+    if first:
+        yield Edge(*first, host, last, marked_last, runs == 1, before, after)
+
+
+def meet_neighbours(edges: DataFrame) -> DataFrame:
+    """part, run, before and after: the pages next to the first and last run of each partition, wherever they lie.
+
+    ``edges`` has one row per partition, with its number and the fields of ``Edge``.
+    A run that fills whole partitions hands on what lies beyond it.
+    """
+    order = Window.orderBy("part")
+    page = lambda text: F.struct(text.alias("text"))  # not null itself, also if there is no page
+    copies = F.udf(lambda one, other: one is not None and near_copies(_lines(one), _lines(other)), "boolean", useArrow=False)
+    edges = edges.withColumns({
+        "previous": F.lag("last").over(order), "same_host": F.coalesce(F.lag("last_host").over(order) == F.col("first_host"), F.lit(False)),
+        "next": F.lead("first").over(order), "next_same": F.coalesce(F.lead("first_host").over(order) == F.col("last_host"), F.lit(False)),
+        "unmarked": ~F.col("first_marked") & ~F.coalesce(F.lag("last_marked").over(order), F.lit(True))})
+    edges = edges.withColumn("joined", F.col("same_host") & F.col("unmarked") & copies("previous", "first"))
+    edges = edges.withColumn("next_joined", F.coalesce(F.lead("joined").over(order), F.lit(False)))
+    previous, following = page(F.when(F.col("same_host"), F.col("previous"))), page(F.when(F.col("next_same"), F.col("next")))
+    known_before = F.when(~F.col("one_run"), page(F.col("before"))).when(~F.col("joined"), previous)
+    known_after = F.when(~F.col("one_run"), page(F.col("after"))).when(~F.col("next_joined"), following)
+    edges = edges.withColumns({
+        "last_before": F.last(known_before, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "first_after": F.first(known_after, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))})
+    edges = edges.withColumns({
+        "first_before": F.when(F.col("joined"), F.lag("last_before").over(order)).otherwise(previous),
+        "last_after": F.when(F.col("next_joined"), F.lead("first_after").over(order)).otherwise(following)})
+    sides = [F.struct(F.lit(run).alias("run"), F.col(f"{run}_before.text").alias("before"), F.col(f"{run}_after.text").alias("after")) for run in (FIRST, LAST)]
+    return edges.select("part", F.inline(F.array(*sides)))
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema, text: int) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of a few MB; ``text`` is the position of the long column."""
+    done: list[tuple] = []
+    size = 0
+    make = lambda: pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(zip(*done), schema)], schema=schema)
+    for row in rows:
+        done.append(row)
+        size += len(row[text] or "") + 100
+        if size > 4 << 20:
+            yield make()
+            done, size = [], 0
+    if done:
+        yield make()
+
+
+TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
+EDGE = pa.struct([(name, pa.bool_() if name in ("first_marked", "last_marked", "one_run") else pa.string()) for name in Edge._fields])
+READ = pa.schema([*list(TEXTS)[:3], ("run", pa.string()), ("part", pa.int32()), ("edge", EDGE)])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -285,8 +374,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Pages are range-partitioned by host, path and id, so a large host spreads
     over many tasks, and each is compared with the nearest pages before and
-    after it in its partition that are no near copies. A page without such a
-    neighbour on its host is judged by its markup alone. Null html gives the empty text; a null url is a host of its own.
+    after it that are no near copies. Runs at the edge of a partition get their neighbours from
+    the next ones, so the partitioning does not show in the result. A page without such a
+    neighbour on its host is judged by its markup alone. Null html gives the
+    empty text; a null url is a host of its own. Repeated rows are all kept, and no pages give no rows.
     """
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 0)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
@@ -294,29 +385,34 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ordered = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path")).repartitionByRange(
         "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in text_slices(batches, 2):
             for page, url, html, host in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 yield page, url, host, page_lines(html or "")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: list[tuple] = []
-        size = 0
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        rows = ((None, None, None, None, part, x._asdict()) if isinstance(x, Edge) else (*x, part, None) for x in separate_texts(parsed(batches)))
+        yield from _batches(rows, READ, 2)
 
-        def batch() -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*done), kinds)], ["page_id", "url", "text", "n_chars"])
-
-        for page, url, text in separate_texts(rows(batches)):
-            done.append((page, url, text, len(text)))
-            size += len(text)
-            if size > 4 << 20:
-                yield batch()
-                done, size = [], 0
-        if done:
-            yield batch()
-
-    return ordered.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        neighbours: list[list[str]] = []
+        for batch in text_slices(batches, 2):
+            for page, url, text, is_page, before, after in zip(*(batch.column(i).to_pylist() for i in range(6))):
+                if is_page:
+                    text = main_text([(OUTSIDE, line) for line in _lines(text)], neighbours)
+                    yield page, url, text, len(text)
+                else:
+                    neighbours = [_lines(x) for x in (before, after) if x is not None]
+
+    known = cut_lineage(ordered.mapInArrow(read, from_arrow_schema(READ)))
+    settled = known.filter("edge IS NULL AND run IS NULL").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    # The neighbours of a run come right before its pages.
+    waiting = known.filter("run IS NOT NULL").select("page_id", "url", "text", F.lit(True).alias("is_page"), "part", "run")
+    met = meet_neighbours(known.filter("edge IS NOT NULL").select("part", "edge.*")).withColumn("is_page", F.lit(False))
+    both = waiting.unionByName(met, allowMissingColumns=True).repartition("part", "run").sortWithinPartitions("part", "run", "is_page")
+    both = both.select("page_id", "url", "text", "is_page", "before", "after")
+    return settled.union(both.mapInArrow(lambda batches: _batches(compared(batches), TEXTS, 2), from_arrow_schema(TEXTS)))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

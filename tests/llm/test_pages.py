@@ -103,3 +103,27 @@ def test_marks_that_never_end_and_equal_lines_take_seconds():
     one = ["x", *["same"] * 10_000, "y"]
     assert len(shared_lines(one, ["z", *["same"] * 9_000, "w"])) == 9_000
     assert time.monotonic() - started < 20
+
+
+def test_partitions_do_not_show_in_the_texts(spark):
+    page = "<div>{} site</div><p>{}</p><p>Seen {} times</p><div>All rights</div>"
+    story = lambda n: f"Story {n} " + f"says {n} " * 30
+    rows = []
+    for host in "abc":
+        # Runs of one to forty near copies, so that some fill whole partitions, and a page with a marked article.
+        for n, copies in enumerate([1, 40, 1, 1, 3, 25, 2]):
+            rows += [(len(rows) + i, f"http://{host}.example/{n}", page.format(host, story(n), i)) for i in range(copies)]
+        rows.append((len(rows), f"http://{host}.example/3/x", f"<div>{host} site</div><article>Marked</article><div>All rights</div>"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before, results = [spark.conf.get(name) for name in names], []
+    try:
+        for partitions in (1, 7, 50):
+            for name, value in zip(names, (str(partitions), "false")):
+                spark.conf.set(name, value)
+            results.append({r.page_id: r.text for r in extract_pages(frame).collect()})
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert len(results[0]) == len(rows) and results[0] == results[1] == results[2]
+    assert all("site" not in text and "All rights" not in text for text in results[0].values())
