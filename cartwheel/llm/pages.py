@@ -276,7 +276,7 @@ def _lines(text: str | None) -> list[str]:
 
 
 def separate_texts(pages: Iterator[tuple]) -> Iterator[tuple | Edge]:
-    """(page, url, text, run) of ordered (page, url, host, lines), and an ``Edge`` at the end if there are pages.
+    """(page, url, text, run) of the unmarked among ordered (page, url, host, marked, text outside articles), then an ``Edge`` if there are pages.
 
     Near copies next to each other form a run. All its pages are compared with
     the last page before it and the first page after it on their host. The first
@@ -297,22 +297,18 @@ def separate_texts(pages: Iterator[tuple]) -> Iterator[tuple | Edge]:
             kept.seek(0)
             kept.truncate()
 
-        for page, url, its_host, lines in pages:
-            outside, marked = outside_lines(lines), is_marked(lines)
-            text = "\n".join(outside)
+        for page, url, its_host, marked, text in pages:
             same_host = first is not None and its_host == host
             # What a marked page has outside its article is template, so it always tells its neighbours.
-            if not (same_host and not marked and not marked_last and near_copies(outside, _lines(last))):
+            if not (same_host and not marked and not marked_last and near_copies(_lines(text), _lines(last))):
                 if runs == 1:
                     after = text if same_host else None
                 yield from finish(text if same_host else None)
                 before, waiting, runs = last if same_host else None, 0, runs + 1
             first = first or (its_host, text, marked)
-            if marked:
-                yield page, url, main_text(lines, []), None
-            elif runs == 1:
+            if runs == 1 and not marked:
                 yield page, url, text, FIRST
-            else:
+            elif not marked:
                 pickle.dump((page, url, text), kept)
                 waiting += 1
             host, last, marked_last = its_host, text, marked
@@ -349,14 +345,14 @@ def meet_neighbours(edges: DataFrame) -> DataFrame:
     return edges.select("part", F.inline(F.array(*sides)))
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema, text: int) -> Iterator[pa.RecordBatch]:
-    """Rows as record batches of a few MB; ``text`` is the position of the long column."""
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of a few MB."""
     done: list[tuple] = []
     size = 0
     make = lambda: pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(zip(*done), schema)], schema=schema)
     for row in rows:
         done.append(row)
-        size += len(row[text] or "") + 100
+        size += 100 + sum(len(x) for x in row if isinstance(x, str))
         if size > 4 << 20:
             yield make()
             done, size = [], 0
@@ -366,14 +362,16 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, text: int) -> Iterator[pa
 
 TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 EDGE = pa.struct([(name, pa.bool_() if name in ("first_marked", "last_marked", "one_run") else pa.string()) for name in Edge._fields])
+PARSED = pa.schema([*list(TEXTS)[:2], ("host", pa.string()), ("path", pa.string()), ("marked", pa.bool_()), ("text", pa.string()), ("outside", pa.string())])
 READ = pa.schema([*list(TEXTS)[:3], ("run", pa.string()), ("part", pa.int32()), ("edge", EDGE)])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page.
 
-    Pages are range-partitioned by host, path and id, so a large host spreads
-    over many tasks, and each is compared with the nearest pages before and
+    Marked articles are cut out where the page is read. Only text outside them is
+    range-partitioned by host, path and id, so a large host spreads
+    over many tasks, and each unmarked page is compared with the nearest pages before and
     after it that are no near copies. Runs at the edge of a partition get their neighbours from
     the next ones, so the partitioning does not show in the result. A page without such a
     neighbour on its host is judged by its markup alone. Null html gives the
@@ -382,18 +380,19 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 0)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_replace(address, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/]*", "")
-    ordered = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path")).repartitionByRange(
-        "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches, 2):
-            for page, url, html, host in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                yield page, url, host, page_lines(html or "")
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in text_slices(batches, 4):
+            for *page, html in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                lines = page_lines(html or "")
+                marked = is_marked(lines)
+                yield *page, marked, main_text(lines, []) if marked else None, "\n".join(outside_lines(lines))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         part = TaskContext.get().partitionId()
-        rows = ((None, None, None, None, part, x._asdict()) if isinstance(x, Edge) else (*x, part, None) for x in separate_texts(parsed(batches)))
-        yield from _batches(rows, READ, 2)
+        rows = (row for batch in text_slices(batches, 4) for row in zip(*(batch.column(i).to_pylist() for i in range(5))))
+        for x in separate_texts(rows):
+            yield (None, None, None, None, part, x._asdict()) if isinstance(x, Edge) else (*x, part, None)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         neighbours: list[list[str]] = []
@@ -405,14 +404,20 @@ def extract_pages(pages: DataFrame) -> DataFrame:
                 else:
                     neighbours = [_lines(x) for x in (before, after) if x is not None]
 
-    known = cut_lineage(ordered.mapInArrow(read, from_arrow_schema(READ)))
-    settled = known.filter("edge IS NULL AND run IS NULL").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    run = lambda frame, rows, schema: frame.mapInArrow(lambda batches: _batches(rows(batches), schema), from_arrow_schema(schema))
+    sized = F.length("text").cast("long").alias("n_chars")
+    parsed = cut_lineage(run(pages.select("page_id", "url", host.alias("host"), path.alias("path"), "html"), parse, PARSED))
+    ordered = parsed.select("page_id", "url", "host", "marked", "outside", "path").repartitionByRange(
+        "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    known = cut_lineage(run(ordered, read, READ))
+    settled = parsed.filter("marked").select("page_id", "url", "text", sized).union(
+        known.filter("edge IS NULL AND run IS NULL").select("page_id", "url", "text", sized))
     # The neighbours of a run come right before its pages.
     waiting = known.filter("run IS NOT NULL").select("page_id", "url", "text", F.lit(True).alias("is_page"), "part", "run")
     met = meet_neighbours(known.filter("edge IS NOT NULL").select("part", "edge.*")).withColumn("is_page", F.lit(False))
     both = waiting.unionByName(met, allowMissingColumns=True).repartition("part", "run").sortWithinPartitions("part", "run", "is_page")
     both = both.select("page_id", "url", "text", "is_page", "before", "after")
-    return settled.union(both.mapInArrow(lambda batches: _batches(compared(batches), TEXTS, 2), from_arrow_schema(TEXTS)))
+    return settled.union(run(both, compared, TEXTS))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
