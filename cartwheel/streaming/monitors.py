@@ -18,7 +18,7 @@ def clean_table_stream(spark: SparkSession, silver_dir: str, extra_columns: dict
     """The clean table as a stream of newly committed rows (plus any extra stored columns)."""
     extra = [T.StructField(name, dtype, True) for name, dtype in (extra_columns or {}).items()]
     schema = T.StructType(list(CLEAN_SCHEMA.fields) + extra)
-    return spark.readStream.schema(schema).parquet(silver_dir)
+    return spark.readStream.schema(schema).parquet(silver_dir).select(*schema.names)
 
 
 def hourly_counts(clean: DataFrame, changes_dir: str, checkpoint_dir: str, partitions: int | None = None) -> None:

@@ -227,3 +227,25 @@ def test_stored_lists_are_read_without_counting_again(spark, scratch_dir):
     kept = silver.clean_stream(raw, snapshot.bots, snapshot.spam)
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert kept.count() == 0 and "sum(events" not in plan and "Window" not in plan
+
+
+def test_the_clean_table_is_the_only_memory_of_keys_across_runs(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    # Made-up repeats, with NULL and '' in the key.
+    repeated = [dict(user_session=None), dict(user_session=""), dict(event_type=None), dict(category_id=None, user_session="s2")]
+    run1 = rows(spark, repeated + [dict(user_session="new")])
+    silver.incremental_runs(spark, [(0, rows(spark, repeated * 2)), (1, run1)], f"{root}/bronze", f"{root}/silver", root)
+    kept = silver.read_silver(spark, f"{root}/silver", by_run=True).collect()
+    assert len(kept) == 5 and [r.user_session for r in kept if r.first_run == 1] == ["new"]
+    assert not os.path.exists(f"{root}/checkpoints/silver/state")
+
+
+def test_stored_keys_are_found_by_shuffle_if_many_rows_are_new(spark, monkeypatch):
+    monkeypatch.setattr(silver, "BROADCAST_HASHES", 1)
+    old = silver.clean_stream(rows(spark, [dict(event_time=t(i)) for i in range(20)]), *_no_lists(spark))
+    new = silver.clean_stream(rows(spark, [dict(event_time=t(i)) for i in range(10, 30)]), *_no_lists(spark))
+    assert silver.without_stored(new, old).count() == 10
+
+
+def _no_lists(spark):
+    return spark.createDataFrame([], "user_id string"), spark.createDataFrame([], "user_session string")
