@@ -19,7 +19,7 @@ from cartwheel.functions import (
     parse_event_time,
     sub_category,
 )
-from cartwheel.operators.abuse import abuse_filtered, bot_users, spam_sessions
+from cartwheel.operators.abuse import abuse_filtered, bot_users, counted_list, spam_sessions
 from cartwheel.schema import CLEAN_COLUMNS, DEDUP_KEYS, RAW_FIELDS
 
 
@@ -101,8 +101,8 @@ QUARANTINE_REASONS = ["bot_user", "spam_session", "bad_time", "bad_price", "miss
 def quarantine(raw: DataFrame, history: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw rows that cleaning drops (duplicates aside), unchanged, with the first failed rule."""
     history = raw if history is None else history
-    bots = bot_users(history, rules).select("user_id", F.lit(True).alias("_bot"))
-    spam = spam_sessions(history, rules).select("user_session", F.lit(True).alias("_spam"))
+    bots = counted_list(bot_users(history, rules).select("user_id", F.lit(True).alias("_bot")))
+    spam = counted_list(spam_sessions(history, rules).select("user_session", F.lit(True).alias("_spam")))
     flagged = raw.select(*RAW_FIELDS).join(bots, "user_id", "left").join(spam, "user_session", "left")
     price = cast_price("price")
     reason = (

@@ -14,11 +14,16 @@ _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 # Raw times carry a literal ' UTC' suffix and dates are UTC calendar dates.
 TIME_ZONE = "UTC"
+# Event files shrink about tenfold on disk. A task that takes this much groups its rows in memory, without spilling.
+SPLIT_BYTES = 32 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC so parsing and date_key do not depend on the host."""
+    """Pin the session time zone to UTC so parsing and date_key do not depend on the host, and read files in small parts."""
     spark.conf.set("spark.sql.session.timeZone", TIME_ZONE)
+    key = "spark.sql.files.maxPartitionBytes"
+    if spark.conf.get(key) == "134217728b":  # Spark's default; another choice stands
+        spark.conf.set(key, str(SPLIT_BYTES))
     return spark
 
 

@@ -220,3 +220,24 @@ def test_rfm_anchor_is_latest_event_of_any_type_and_empty_input_gives_no_rows(sp
     assert [(r.user_id, r.recency, str(r.calc_date)) for r in rfm] == [("b", 30, "2025-01-31")]
     empty = cleaning.clean_events(raw(spark, [dict(price="0")]))
     assert marts.fact_rfm_segmentation(empty).count() == 0
+
+
+def test_short_lists_leave_the_events_where_they_are(spark):
+    from cartwheel.operators import abuse
+
+    row = ("2025-01-06 10:00:00 UTC", "view", "1", "10", "a.b", "acme", "1.00", None, None)
+    raw = spark.createDataFrame([row] * 3, RAW_SCHEMA)
+    kept = abuse.abuse_filtered(raw, abuse.bot_users(raw), abuse.spam_sessions(raw))
+    assert kept.count() == 3
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_are_read_in_small_parts_unless_chosen_otherwise(spark):
+    from cartwheel.session import SPLIT_BYTES, prepare
+
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.unset(key)
+    assert prepare(spark).conf.get(key) == str(SPLIT_BYTES)
+    spark.conf.set(key, "16m")
+    assert prepare(spark).conf.get(key) == "16m"
+    spark.conf.unset(key)
