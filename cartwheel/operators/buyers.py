@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import date_key, is_type
 from cartwheel.schema import CART, PURCHASE, VIEW
+from cartwheel.session import cut_lineage
 
 HORIZON_DAYS = 30
 # Older behaviour only counts through the last days of a kind, so that a short history compares with a long one.
@@ -51,8 +52,9 @@ def likely_next_buyers(clean: DataFrame) -> DataFrame:
     as_of = latest - dt.timedelta(days=HORIZON_DAYS)
     begin = as_of - dt.timedelta(days=HORIZON_DAYS)
     bought = clean.filter(is_type(PURCHASE) & date_key("event_time").between(F.date_add(F.lit(begin), 1), F.lit(as_of)))
-    examples = shopper_features(clean, begin).join(
-        bought.select("user_id", F.lit(1.0).alias("label")).distinct(), "user_id", "left").fillna(0.0, ["label"])
+    # Learning reads the examples many times.
+    examples = cut_lineage(shopper_features(clean, begin).join(
+        bought.select("user_id", F.lit(1.0).alias("label")).distinct(), "user_id", "left").fillna(0.0, ["label"]))
     shoppers = shopper_features(clean, as_of)
     score = F.lit(0.5)
     if examples.select("label").distinct().count() == 2:
