@@ -14,16 +14,26 @@ _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 # Raw times carry a literal ' UTC' suffix and dates are UTC calendar dates.
 TIME_ZONE = "UTC"
-# Event files shrink about tenfold on disk. A task that takes this much groups its rows in memory, without spilling.
-SPLIT_BYTES = 32 << 20
+# Event files shrink up to thirtyfold on disk. A task that takes this much groups its rows in memory, without spilling.
+SPLIT_BYTES = 8 << 20
+# Shuffled rows are cut into this many parts. Spark then joins neighbours up to this size, so tasks follow the size of the data.
+SHUFFLE_PARTS = 400
+SHUFFLE_BYTES = 32 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC so parsing and date_key do not depend on the host, and read files in small parts."""
+    """Pin the session time zone to UTC so parsing and date_key do not depend on the host, and read and shuffle in small parts."""
     spark.conf.set("spark.sql.session.timeZone", TIME_ZONE)
-    key = "spark.sql.files.maxPartitionBytes"
-    if spark.conf.get(key) == "134217728b":  # Spark's default; another choice stands
-        spark.conf.set(key, str(SPLIT_BYTES))
+    # Spark's defaults are replaced; other choices stand.
+    for key, default, size in (
+        ("spark.sql.files.maxPartitionBytes", "134217728b", SPLIT_BYTES),
+        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864b", SHUFFLE_BYTES),
+    ):
+        if spark.conf.get(key) == default:
+            spark.conf.set(key, str(size))
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(max(SHUFFLE_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))))
     return spark
 
 

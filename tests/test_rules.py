@@ -241,3 +241,14 @@ def test_files_are_read_in_small_parts_unless_chosen_otherwise(spark):
     spark.conf.set(key, "16m")
     assert prepare(spark).conf.get(key) == "16m"
     spark.conf.unset(key)
+
+
+def test_tasks_follow_the_size_of_shuffled_rows(spark):
+    from cartwheel.session import prepare
+
+    session = prepare(spark.newSession())
+    # Stands for a table far larger than the shuffle partitions of the session were chosen for.
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    grouped = session.range(200_000).selectExpr("uuid() AS name").groupBy("name").count()
+    assert grouped.rdd.getNumPartitions() > 4 * int(session.conf.get("spark.sql.shuffle.partitions"))
