@@ -88,18 +88,16 @@ def redelivery_duplicates(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """Per month: valid rows, clean rows, and duplicates split into exact and near copies.
 
     Three shrinking aggregates: (raw tuple) then (dedup key) then month, with
-    NULLs compared equal at each grain because they are grouping keys.
+    NULLs compared equal at each grain because they are grouping keys. Equal raw
+    tuples have equal typed columns, so these are made after the first and not shuffled with it.
     """
     raw = raw.select(*RAW_FIELDS)
     kept = abuse_filtered(raw, bot_users(raw, rules), spam_sessions(raw, rules))
-    valid = kept.select(*RAW_FIELDS, *typed_columns(rules, prefix="_t_")).filter(is_valid("_t_"))
-    month = month_year("_t_event_time").alias("month_year")
+    per_tuple = kept.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    valid = per_tuple.select("n", *typed_columns(rules, prefix="_t_")).filter(is_valid("_t_"))
     keys = [f"_t_{k}" for k in DEDUP_KEYS]
-    per_tuple = valid.groupBy(month, *keys, *RAW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_tuple.groupBy("month_year", *keys).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("tuples")
-    )
-    per_month = per_key.groupBy("month_year").agg(
+    per_key = valid.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("tuples"))
+    per_month = per_key.groupBy(month_year("_t_event_time").alias("month_year")).agg(
         F.sum("n").cast("bigint").alias("valid_rows"),
         F.count(F.lit(1)).alias("clean_rows"),
         F.sum("tuples").cast("bigint").alias("tuples"),
