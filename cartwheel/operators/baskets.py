@@ -12,6 +12,8 @@ from cartwheel.schema import CART, MONEY_TYPE, PURCHASE, VIEW
 REMOVAL = "remove_from_cart"
 # Items of a basket that one task pairs with as many others.
 PART_ITEMS = 1000
+# Baskets are small until they are paired. A fixed number of tasks keeps Spark from gathering them in a few.
+PAIR_TASKS = 200
 
 
 def item_pairs(items: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
@@ -26,7 +28,9 @@ def item_pairs(items: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     rows = placed.select("basket", F.col("item").alias("a"), F.col("part").alias("part_a"), others.alias("part_b"))
     columns = placed.select("basket", F.col("item").alias("b"), F.col("part").alias("part_b"), others.alias("part_a"))
-    return rows.join(columns, ["basket", "part_a", "part_b"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
+    keys = ["basket", "part_a", "part_b"]
+    rows, columns = rows.repartition(PAIR_TASKS, *keys), columns.repartition(PAIR_TASKS, *keys)
+    return rows.join(columns, keys).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
 def products_bought_together(clean: DataFrame) -> DataFrame:
