@@ -249,3 +249,11 @@ def test_stored_keys_are_found_by_shuffle_if_many_rows_are_new(spark, monkeypatc
 
 def _no_lists(spark):
     return spark.createDataFrame([], "user_id string"), spark.createDataFrame([], "user_session string")
+
+
+def test_a_date_with_many_new_rows_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_DATE_SHARE", 10)
+    monkeypatch.setattr(silver, "dedup_events", lambda placed, *places: placed.select("*"))
+    one_day = silver.valid_rows(rows(spark, [dict(event_time=t(i)) for i in range(20)]))
+    shares = lambda raw_rows: one_day.transform(silver._by_date, raw_rows)._jdf.queryExecution().analyzed().toString()
+    assert "cast(1 as bigint)" in shares(5) and "cast(11 as bigint)" in shares(100)
