@@ -19,6 +19,10 @@ each segment's members are first verified against one hub, the member that
 shares most segments; then only pairs that the hub did not connect are tried,
 after an exact lower bound of their difference has left out most of them. No
 link that joins two components is missed.
+
+A common line puts many unlike sets into one segment's entry. Where similar sets
+share several entries, each set can do without its most frequent ones, one less
+than are shared for certain: the rarest entry that two similar sets share always stays.
 """
 
 from __future__ import annotations
@@ -45,6 +49,8 @@ PARITY_BITS = 512
 REMEMBERED_WORDS = 400_000
 # Rows of one or two numbers up to this many are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+# Entries of a node before each one in which pairs are looked for, so that a pair in many entries is not tried in all.
+EARLIER_ENTRIES = 8
 # Documents on each side of a cell of pairs that are verified together.
 CELL_DOCUMENTS = 256
 # Cost of one chance candidate against one index entry, times the share of documents in a size band.
@@ -126,9 +132,13 @@ class Partition:
 
     def entries(self, grams: np.ndarray) -> np.ndarray:
         """Index entries of a set: those of its own band, and of each band that a similar larger set may be in."""
+        return self.counted_entries(grams)[0]
+
+    def counted_entries(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index entries of a set, and for each how many of its band's entries every similar set shares at least."""
         most = len(grams) * 100 // self.percent
         uppers = self.bands()
-        out, missed = [], False
+        out, least, missed = [], [], False
         values = _mix(grams + np.uint64(1))
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)))
         for band in range(bisect_left(uppers, len(grams)), bisect_left(uppers, most) + 1):
@@ -152,12 +162,16 @@ class Partition:
                 edges, numbers = edges[2 * pairs :], numbers[2 * pairs :]
             totals = sums[edges[1:]] - sums[edges[:-1]]
             full = np.diff(edges) > 0
-            missed |= bool(len(full) - full.sum() > spare)
+            empty = int(len(full) - full.sum())
+            missed |= empty > spare
             out.append(_mix(seed + numbers[full] + _mix(totals[full] + np.uint64(3))))
+            least += [1] * (len(out) - len(least) - 1) + [max(1, spare + 1 - empty)]
         if missed:
             first = len(grams) - -(-len(grams) * self.percent // 100) + 1
             out.append(_mix(values[:first] + np.uint64(4)))
-        return np.unique(np.concatenate(out))
+            least.append(1)
+        entries, at = np.unique(np.concatenate(out), return_index=True)
+        return entries, np.repeat(np.array(least, dtype=np.int32), [len(o) for o in out])[at]
 
 
 def _parities(grams: np.ndarray, bits: int) -> np.ndarray:
@@ -193,7 +207,7 @@ def _described(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _indexed(documents: DataFrame, width: int, partition: Partition) -> DataFrame:
-    """id and entry: a row for each index entry of each document.
+    """id, entry and least: a row for each index entry of each document.
 
     Texts are read again for this, since the entries take more room than the texts.
     """
@@ -201,11 +215,28 @@ def _indexed(documents: DataFrame, width: int, partition: Partition) -> DataFram
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            entries = [partition.entries(grams) if len(grams := shingle(text)) else grams for text in texts_of(batch, 1)]
+            entries, least = zip(*(
+                partition.counted_entries(grams) if len(grams := shingle(text)) else (grams, np.zeros(0, dtype=np.int32)) for text in texts_of(batch, 1)))
             ids = np.repeat(batch.column(0).to_numpy(), [len(e) for e in entries])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(entries).view(np.int64))], ["id", "entry"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(least))], ["id", "entry", "least"])
+
+    return documents.select("doc_id", "text").mapInArrow(rows, "id long, entry long, least int")
+
+
+def _rare(shared: DataFrame) -> DataFrame:
+    """The rows (id, entry, least, n) without each document's most frequent entries, one less than ``least``.
+
+    Of the entries that two similar documents share, the rarest is so kept by both.
+    """
+    frequent = Window.partitionBy("id", "least").orderBy(F.desc("n"), "entry")
+    return shared.withColumn("_place", F.row_number().over(frequent)).filter("_place >= least").drop("_place")
+
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "id long, entry long")
+def _untried(members: DataFrame) -> DataFrame:
+    """The rows (entry, node, ...) with ``earlier``, the node's entries just before: a pair that shares one of them is tried there."""
+    before = Window.partitionBy("node").orderBy("entry").rowsBetween(-EARLIER_ENTRIES, -1)
+    return members.withColumn("earlier", F.collect_list("entry").over(before))
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -318,7 +349,7 @@ def _linked(documents: DataFrame, width: int, percent: int) -> DataFrame:
     copies = _small(cut_lineage(node_of.filter("id != node").select(F.col("id").alias("doc_id"))))
     indexed = _indexed(documents.join(copies, "doc_id", "left_anti"), width, Partition(percent, sets.count()))
     shared = indexed.withColumn("n", F.count("*").over(same)).filter("n > 1")
-    members = cut_lineage(shared.select("entry", F.col("id").alias("node"), "n").distinct())
+    members = cut_lineage(_rare(shared.distinct()).select("entry", F.col("id").alias("node"), "n"))
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     hub = F.max(F.struct("weight", (-F.col("node")).alias("minus"))).over(same)
     members = cut_lineage(members.join(weights, "node").select("entry", "node", (-hub["minus"]).alias("hub")))
@@ -333,10 +364,11 @@ def _linked(documents: DataFrame, width: int, percent: int) -> DataFrame:
     # Entries whose members the hubs did not all connect: try their pairs across components.
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ = grouped.withColumns({"least": F.min("component").over(same), "most": F.max("component").over(same)}).filter("least != most")
-    open_ = cut_lineage(open_.select("entry", "node", "hub", "component").join(about, "node"))
+    open_ = cut_lineage(_untried(open_.select("entry", "node", "hub", "component")).join(about, "node"))
     one, other = _named(open_, "a"), _named(open_, "b")
     across = one.join(other, (F.col("entry_a") == F.col("entry_b")) & (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-                      & (F.col("a") != F.col("hub_a")) & (F.col("b") != F.col("hub_a")) & _may_link(percent))
+                      & (F.col("a") != F.col("hub_a")) & (F.col("b") != F.col("hub_a")) & _may_link(percent)
+                      & ~F.arrays_overlap("earlier_a", "earlier_b"))
     across = across.groupBy("a", "b", "component_a", "component_b", "size_a", "size_b").agg(F.min("hub_a").alias("hub"))
     across = cut_lineage(_close_pairs(across, sets, percent))
     bridges = _verified(documents, across.select("hub", "a", "b"), width, percent).join(across, ["a", "b"])

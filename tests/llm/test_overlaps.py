@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.overlaps import Partition, link_documents
+from cartwheel.llm.overlaps import Partition, _rare, _untried, link_documents
 
 
 def grams(text, width):
@@ -83,6 +83,32 @@ def test_similar_sets_share_an_index_entry(documents, percent):
                 assert len(np.intersect1d(partition.entries(one), partition.entries(other)))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_as_many_entries_as_counted(percent):
+    partition, pick = Partition(percent, 1000), np.random.default_rng(percent)
+    most = 1
+    for size in [300, 800, 1500, 3000] * 5:
+        one = np.unique(pick.integers(0, 2**64, size, dtype=np.uint64))
+        other = np.sort(pick.permutation(one)[size * (100 - percent) // 100 :])
+        (x, sure_x), (y, sure_y) = partition.counted_entries(one), partition.counted_entries(other)
+        _, at_x, at_y = np.intersect1d(x, y, return_indices=True)
+        shared = np.unique(sure_x[at_x], return_counts=True), np.unique(sure_y[at_y], return_counts=True)
+        assert all((counts >= sure).any() for sure, counts in shared)
+        most = max(most, sure_x.max())
+    assert most > 1
+
+
+def test_a_common_line_makes_no_pairs(spark):
+    """Each document gives up its most frequent entries, and a pair in many entries is tried in one."""
+    rows = [(i, e, 2, n) for i in (1, 2, 3) for e, n in ((10, 900), (i, 2), (i + 100, 2))]
+    kept = _rare(spark.createDataFrame(rows, "id long, entry long, least int, n long"))
+    assert sorted((r.id, r.entry) for r in kept.collect()) == [(1, 1), (1, 101), (2, 2), (2, 102), (3, 3), (3, 103)]
+    members = _untried(spark.createDataFrame([(e, node) for e in range(50) for node in (1, 2)], "entry long, node long"))
+    one, other = members.filter("node = 1").alias("a"), members.filter("node = 2").alias("b")
+    tried = one.join(other, "entry").filter("not arrays_overlap(a.earlier, b.earlier)")
+    assert [r.entry for r in tried.select("entry").collect()] == [0]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
