@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cartwheel.operators import buyers
+from cartwheel.operators.cleaning import clean_events
 from cartwheel.plans import backfill
 from cartwheel.plans.silver import CLEAN_TABLE
 from cartwheel.plans.warehouse import RAW_TABLE
@@ -89,3 +90,23 @@ def test_a_corrected_month_replaces_the_old_one_once(spark, scratch_dir):
     assert places == [lake.location(name) for name in (RAW_TABLE, CLEAN_TABLE, "fact_daily_performance")]
     assert lake.read(RAW_TABLE).filter(F.col("event_time").startswith("2025-03-32")).count() == 1
     assert (lake.read(backfill.OTHER_MONTHS).count(), lake.read(backfill.REJECTED_LINES).count()) == (1, 1)
+
+
+def test_a_corrected_month_cleans_only_rows_that_it_can_change(spark, scratch_dir, monkeypatch):
+    def lines(user, month, events, kind="view"):
+        return [f"2025-{month}-0{1 + i // 60} 10:00:{i % 60:02d} UTC,{kind},p1,10,a.b,acme,1.00,{user},{user}-s" for i in range(events)]
+
+    # Two bots and a session of carts alone, each listed on one side of the correction only, and a shopper who never is.
+    stay = lines("once", "02", 60) + lines("now", "02", 60) + lines("carts", "02", 40, "cart") + lines("shopper", "02", 5) * 2
+    old, new = lines("once", "03", 60) + lines("carts", "03", 20, "cart"), lines("now", "03", 60) + lines("carts", "03", 1)
+    folder, lake = tempfile.mkdtemp(dir=scratch_dir), Lakehouse(spark, tempfile.mkdtemp(dir=scratch_dir))
+    raw = lambda rows: spark.createDataFrame([tuple(x.split(",")) for x in rows], RAW_SCHEMA)
+    backfill.build_tables(lake, raw(stay + old))
+    with open(os.path.join(folder, "2025-Mar.csv"), "w", encoding="utf-8") as file:
+        file.write("\n".join([",".join(RAW_FIELDS), *new]) + "\n")
+    cleaned, clean = [], backfill._cleaned
+    monkeypatch.setattr(backfill, "_cleaned", lambda rows, *lists: cleaned.append(rows.count()) or clean(rows, *lists))
+    backfill.replace_month(lake, folder, "2025-03")
+    assert sorted(lake.read(CLEAN_TABLE).collect()) == sorted(clean_events(raw(stay + new)).collect())
+    assert {r.user_id for r in lake.read(CLEAN_TABLE).collect()} == {"once", "carts", "shopper"}
+    assert cleaned == [60 + 60 + 40 + len(new)]
