@@ -257,3 +257,20 @@ def test_a_date_with_many_new_rows_is_written_by_several_tasks(spark, monkeypatc
     one_day = silver.valid_rows(rows(spark, [dict(event_time=t(i)) for i in range(20)]))
     shares = lambda raw_rows: one_day.transform(silver._by_date, raw_rows)._jdf.queryExecution().analyzed().toString()
     assert "cast(1 as bigint)" in shares(5) and "cast(11 as bigint)" in shares(100)
+
+
+def test_the_first_load_is_counted_once_and_not_looked_up_again(spark, scratch_dir, monkeypatch):
+    root, plans = tempfile.mkdtemp(dir=scratch_dir), []
+    judge = lists.bot_users_from_activity
+    monkeypatch.setattr(lists, "bot_users_from_activity", lambda counts, rules: plans.append(counts._jdf.queryExecution().optimizedPlan().toString()) or judge(counts, rules))
+    # A made-up bot that only both loads together show.
+    for run in (0, 1):
+        snapshot = lists.advance(spark, rows(spark, [dict(user_id="bot", event_time=t(60 * run + i)) for i in range(60)]), root, run)
+        assert [r.user_id for r in snapshot.bots.collect()] == ["bot"] * run
+    assert ["Join" in plan for plan in plans] == [False, True]
+
+
+def test_stored_rows_of_the_same_moment_do_not_hide_new_ones(spark):
+    old = silver.clean_stream(rows(spark, [dict(user_session="s1"), dict(user_session=None)]), *_no_lists(spark))
+    new = silver.clean_stream(rows(spark, [dict(user_session="s1"), dict(user_session="s2"), dict(price="2.00")]), *_no_lists(spark))
+    assert sorted((r.user_session, str(r.price)) for r in silver.without_stored(new, old).collect()) == [("s1", "2.00"), ("s2", "1.00")]
